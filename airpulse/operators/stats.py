@@ -69,37 +69,41 @@ def winsorize(
 def correlation_matrix(df: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of the variables present, each over its own complete rows.
 
-    All pair statistics come from one aggregation; both orders of a pair share one
-    value, so the matrix is exactly symmetric.
+    Each row is unfolded into one (pair, x, y) row per unordered pair and the pair
+    statistics are one grouped aggregation with as many groups as pairs, so the
+    map-side partial aggregation keeps a handful of rows per task.  Both orders of a
+    pair share one value, so the matrix is exactly symmetric.
     """
     variables = list(variables) if variables else list(config.POLLUTANTS + config.WEATHER)
     cols = present_columns(df, variables)
     if not cols:
         return df.sparkSession.createDataFrame([], "var_x string, var_y string, r double, pairs bigint")
-    vals = {c: nan_to_null(c).cast("double") for c in cols}
-    aggs = []
+    clean = df.select(*[nan_to_null(c).cast("double").alias(c) for c in cols])
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        x, y = vals[cols[i]], vals[cols[j]]
-        tag = f"{i}_{j}"
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{tag}"),
-            F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-            F.regr_syy(y, x).alias(f"syy_{tag}"),
-            F.regr_sxy(y, x).alias(f"sxy_{tag}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        tag = f"{i}_{j}"
-        r = pearson(F.col(f"sxy_{tag}"), F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"n_{tag}"))
-        n = F.col(f"n_{tag}").cast("bigint")
-        rows.append(F.struct(F.lit(cols[i]).alias("var_x"), F.lit(cols[j]).alias("var_y"), r.alias("r"), n.alias("pairs")))
-        if i != j:
-            rows.append(
-                F.struct(F.lit(cols[j]).alias("var_x"), F.lit(cols[i]).alias("var_y"), r.alias("r"), n.alias("pairs"))
+    unfolded = clean.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y")
+                    )
+                    for i, j in pairs
+                ]
             )
-    return stats.select(F.inline(F.array(*rows)))
+        )
+    )
+    stats = unfolded.groupBy("a", "b").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    r = pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n"))
+    forward = F.struct(F.col("a").alias("var_x"), F.col("b").alias("var_y"))
+    backward = F.struct(F.col("b").alias("var_x"), F.col("a").alias("var_y"))
+    orders = F.when(F.col("a") == F.col("b"), F.array(forward)).otherwise(F.array(forward, backward))
+    out = stats.select(F.explode(orders).alias("_o"), r.alias("r"), F.col("n").cast("bigint").alias("pairs"))
+    return out.select("_o.var_x", "_o.var_y", "r", "pairs")
 
 
 def _fit_aggs(x: Column, y: Column) -> list[Column]:
