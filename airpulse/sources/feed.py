@@ -42,7 +42,7 @@ def _present(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An instant from ISO text: with Z or an offset that instant, without one UTC."""
-    has_offset = text.rlike(r"(?i)(z|[+-]\d{2}(:?\d{2})?)$")
+    has_offset = text.rlike(r"(?i)\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(z|[+-]\d{2}(:?\d{2})?)$")
     return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
