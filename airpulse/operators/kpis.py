@@ -47,7 +47,9 @@ def kpi_summary(
     if pollutant not in df.columns:
         return df.sparkSession.createDataFrame([(None, None, 0, None)], KPI_SCHEMA)
     v = nan_to_null(pollutant).cast("double")
-    return df.agg(*_kpi_aggs(v, latest_instant(df), hours, _threshold(pollutant, thresholds)))
+    # The latest instant is projected once, so its scalar subquery runs once.
+    marked = df.select("timestamp", v.alias("_v"), latest_instant(df).alias("_latest"))
+    return marked.agg(*_kpi_aggs(F.col("_v"), F.col("_latest"), hours, _threshold(pollutant, thresholds)))
 
 
 def kpi_all_pollutants(
@@ -55,12 +57,11 @@ def kpi_all_pollutants(
 ) -> DataFrame:
     """The headline indicators for several pollutants from one aggregation, one row each."""
     cols = present_columns(df, pollutants if pollutants is not None else config.POLLUTANTS)
-    latest = latest_instant(df)
+    marked = df.select("timestamp", *[nan_to_null(c).cast("double").alias(c) for c in cols], latest_instant(df).alias("_latest"))
     aggs = []
     for c in cols:
-        v = nan_to_null(c).cast("double")
-        aggs += _kpi_aggs(v, latest, hours, _threshold(c, thresholds), prefix=f"{c}__")
-    wide = df.agg(*aggs)
+        aggs += _kpi_aggs(F.col(c), F.col("_latest"), hours, _threshold(c, thresholds), prefix=f"{c}__")
+    wide = marked.agg(*aggs)
     rows = []
     for c in cols:
         thr = _threshold(c, thresholds)

@@ -69,7 +69,10 @@ def recent_window(
     """Wide rows with as_of - hours <= timestamp <= as_of (as_of defaults to the newest row)."""
     end = _as_of(wide, as_of, tz)
     ts = F.col("timestamp")
-    return wide.where((ts >= end - F.make_dt_interval(F.lit(0), F.lit(hours))) & (ts <= end))
+    # The end is projected once, so a scalar subquery behind it runs once.
+    marked = wide.select("*", end.alias("_end"))
+    cond = (ts >= F.col("_end") - F.make_dt_interval(F.lit(0), F.lit(hours))) & (ts <= F.col("_end"))
+    return marked.where(cond).drop("_end")
 
 
 def coverage_ratio(observed: Column, stations: Column, hours: int) -> Column:
@@ -83,14 +86,17 @@ def station_hour_coverage(
     """One row: as_of, distinct station-hours and stations in the trailing window, coverage."""
     end = _as_of(wide, as_of, tz)
     window = recent_window(wide, hours, end, tz)
-    per_hour = window.groupBy("station_id", hour_floor("timestamp").alias("_hour")).agg(F.lit(1).alias("_one"))
-    per_station = per_hour.groupBy("station_id").agg(F.count(F.lit(1)).alias("_hours"))
+    per_hour = window.groupBy("station_id", hour_floor("timestamp").alias("_hour")).agg(F.max("timestamp").alias("_mx"))
+    per_station = per_hour.groupBy("station_id").agg(F.count(F.lit(1)).alias("_hours"), F.max("_mx").alias("_mx"))
     totals = per_station.agg(
         F.coalesce(F.sum("_hours"), F.lit(0)).cast("bigint").alias("observed_station_hours"),
         F.count(F.lit(1)).cast("bigint").alias("stations"),
+        F.max("_mx").alias("_mx"),
     )
+    # Without an explicit as_of the window ends at the newest row, which it contains.
+    as_of_col = F.col("_mx") if as_of is None else end
     return totals.select(
-        end.alias("as_of"),
+        as_of_col.alias("as_of"),
         "observed_station_hours",
         "stations",
         coverage_ratio(F.col("observed_station_hours"), F.col("stations"), hours).alias("coverage"),
