@@ -115,11 +115,13 @@ def hourly_grid(
     grid = chunks.select(
         "station_id",
         "_first",
+        "_chunk",
         F.explode(F.sequence(k_lo.cast("bigint"), k_hi.cast("bigint"))).alias("_k"),
     )
     return grid.select(
         "station_id",
         F.timestamp_micros(first_us + F.col("_k") * F.lit(MICROS_PER_HOUR)).alias("timestamp"),
+        "_chunk",
     )
 
 
@@ -133,10 +135,24 @@ def densify_hourly(
 
     Identical repeats of a station-hour count once; conflicting repeats fail the job.
     """
+    return densify_chunked(readings, measures, chunk_hours, max_span_hours).drop("_chunk")
+
+
+def densify_chunked(
+    readings: DataFrame,
+    measures: Sequence[str] | None = None,
+    chunk_hours: int = config.SERIES_CHUNK_HOURS,
+    max_span_hours: int = config.MAX_STATION_SPAN_HOURS,
+) -> DataFrame:
+    """``densify_hourly`` keeping the ``_chunk`` column the grid was generated by.
+
+    Interpolation partitions by (station_id, _chunk); keeping the column lets Spark
+    reuse the grid's partitioning when the readings side is broadcast.
+    """
     cols = _measures(readings, measures)
     unique = unique_station_hours(readings, cols)
     grid = hourly_grid(unique, chunk_hours, max_span_hours)
-    return grid.join(unique, ["station_id", "timestamp"], "left").select("timestamp", "station_id", *cols)
+    return grid.join(unique, ["station_id", "timestamp"], "left").select("timestamp", "station_id", *cols, "_chunk")
 
 
 def interpolate_gaps(
@@ -158,7 +174,7 @@ def interpolate_gaps(
     if not cols:
         return hourly
     ts = F.col("timestamp")
-    with_chunk = hourly.withColumn("_chunk", _chunk(ts, chunk_hours))
+    with_chunk = hourly if "_chunk" in hourly.columns else hourly.withColumn("_chunk", _chunk(ts, chunk_hours))
     part = ("station_id", "_chunk")
     up = Window.partitionBy(*part).orderBy(ts.asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     down = Window.partitionBy(*part).orderBy(ts.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

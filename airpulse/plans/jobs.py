@@ -59,7 +59,7 @@ def densify_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.interpolate_gaps(timeseries.densify_hourly(_readings(spark, data_dir)))
+    return timeseries.interpolate_gaps(timeseries.densify_chunked(_readings(spark, data_dir)))
 
 
 def raw_relative_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
