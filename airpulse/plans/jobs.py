@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airpulse import config
 from airpulse.functions.ordering import checkpoint_dir
-from airpulse.operators import enrich, episodes, kpis, livefeed, selection, snapshots, stats, timeseries
+from airpulse.operators import enrich, episodes, kpis, livefeed, quality, selection, snapshots, stats, timeseries
 from airpulse.plans import build as build_plan
 from airpulse.plans import dashboard
 from airpulse.sources import feed, raw_rows, weather
@@ -333,3 +333,18 @@ def realtime_monitor_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_coverage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return livefeed.hourly_coverage_windows(pivot_feed_measurements(spark, data_dir), 24, config.MIN_COVERAGE)
+
+
+# ---- data quality ---------------------------------------------------------------------
+
+
+def station_data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_data_completeness(_obs(spark, data_dir), config.POLLUTANTS, TZ)
+
+
+def raw_file_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_file_landing_report(_raw(spark, data_dir), TZ)
+
+
+def feed_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_landing_delay(feed_measurements(spark, data_dir))

@@ -264,3 +264,36 @@ def test_hourly_coverage_windows(spark):
     assert out[base] == (2, 2)
     assert out[base - dt.timedelta(hours=23)] == (1, 1)
     assert out[base + dt.timedelta(hours=1)] == (1, 1)
+
+
+def test_feed_landing_delay_matches_brute_force(spark):
+    import statistics
+
+    from airpulse.operators import quality
+
+    base = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    rows, delays = [], {1: [], 2: []}
+    for i in range(101):
+        for loc, step in ((1, 7), (2, 90)):
+            d = (i * step) % 3000
+            rows.append((loc, base + dt.timedelta(hours=i), base + dt.timedelta(hours=i, minutes=d)))
+            delays[loc].append(float(d))
+    df = spark.createDataFrame(rows, "location_id bigint, timestamp timestamp, fetched_at timestamp")
+    out = {r.location_id: r for r in quality.feed_landing_delay(df).collect()}
+    for loc, ds in delays.items():
+        r = out[loc]
+        assert r.readings == len(ds) and r.max_delay_minutes == max(ds)
+        assert r.late_readings == sum(1 for d in ds if d > 1440)
+        ranked = sorted(ds)
+        assert r.p50_delay_minutes in ds and abs(ranked.index(r.p50_delay_minutes) - 50) <= 1
+        assert r.p50_delay_minutes == pytest.approx(statistics.median(ds), abs=max(ds) * 0.02 + 1)
+
+
+def test_station_data_completeness(spark):
+    from airpulse.operators import quality
+
+    sh = ZoneInfo("Asia/Shanghai")
+    rows = [(dt.datetime(2025, 1, 1, h, tzinfo=sh), "A", float(h) if h % 2 else None, float("nan")) for h in range(4)]
+    df = spark.createDataFrame(rows, "timestamp timestamp, station_id string, pm25 double, pm10 double")
+    out = {r.pollutant: (r.hours, r.valued_hours, r.completeness) for r in quality.station_data_completeness(df, ["pm25", "pm10"]).collect()}
+    assert out == {"pm25": (4, 2, 0.5), "pm10": (4, 0, 0.0)}
