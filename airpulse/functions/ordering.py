@@ -59,6 +59,33 @@ def with_position(df: DataFrame, *order: Column, name: str = "position") -> Data
     return numbered.drop("_part", "_rowid", "_first", "_offset")
 
 
+def with_running_total(df: DataFrame, order: list[Column], weight: str, name: str = "before") -> DataFrame:
+    """Adds ``name``: the sum of ``weight`` over all rows before this one in a global order.
+
+    Like ``with_position``, the rows are range-partitioned and sorted, frozen by a
+    checkpoint, summed inside each range partition (one bounded task each) and
+    offset by the totals of the earlier partitions (one row per partition).
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_rowid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_part").orderBy("_rowid").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy("_part")
+        .agg(F.sum(weight).alias("_total"))
+        .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+        .select("_part", "_offset")
+    )
+    summed = tagged.withColumn("_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    out = summed.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_inside"))
+    return out.drop("_part", "_rowid", "_offset", "_inside")
+
+
 def small_position(df: DataFrame, *order: Column, name: str = "position", dtype: str = "bigint") -> DataFrame:
     """``row_number`` over one global window, for results bounded by stations or days."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(dtype))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airpulse import config
 from airpulse.functions.exprs import clip, nan_to_null, pearson, present_columns
+from airpulse.functions.ordering import with_running_total
 
 # Accuracy of the approximate quantile sketch: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
@@ -27,27 +28,67 @@ def _clip_to_bounds(df: DataFrame, cols: list[str], bounds: DataFrame, keep: Seq
     return df.select(*out)
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """(col, q, value): exact quantiles, linearly interpolated between order statistics.
+
+    Position q(n-1) in each column's sorted non-NULL values.  Values are first
+    reduced to a histogram (value, count) by a partial aggregation, so repeated
+    values collapse before the shuffle; ranks come from a distributed running total
+    over the histogram, and only the few rows holding a wanted rank are kept.
+    No task ever holds a whole column.
+    """
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("col"), nan_to_null(c).cast("double").alias("v")) for c in cols]))
+    ).where(F.col("v").isNotNull())
+    hist = long.groupBy("col", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = with_running_total(hist, [F.col("col").asc(), F.col("v").asc()], "cnt", "before")
+    per_col = ranked.groupBy("col").agg(F.min("before").alias("_start"), F.sum("cnt").alias("_n"))
+    # One row per column and wanted quantile: bounded by len(cols) x len(qs).
+    targets = per_col.select("col", "_start", "_n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+    pos = F.col("q") * (F.col("_n") - 1)
+    targets = targets.select(
+        "col",
+        "q",
+        (F.col("_start") + F.floor(pos)).cast("bigint").alias("_r_lo"),
+        (F.col("_start") + F.ceil(pos)).cast("bigint").alias("_r_hi"),
+        (pos - F.floor(pos)).alias("_frac"),
+    )
+    ends = targets.select("col", "q", "_frac", F.explode(F.array(F.col("_r_lo"), F.col("_r_hi"))).alias("_rank"))
+    hit = ranked.join(F.broadcast(ends), "col").where(
+        (F.col("before") <= F.col("_rank")) & (F.col("_rank") < F.col("before") + F.col("cnt"))
+    )
+    picked = hit.groupBy("col", "q").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"), F.first("_frac").alias("_frac"))
+    value = F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac"))
+    return picked.select("col", "q", value.alias("value"))
+
+
 def quantile_bounds(
     df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: float = 0.99, approx: bool = False
 ) -> DataFrame:
-    """One row with ``<c>_lo`` and ``<c>_hi`` for each column, from one aggregation.
+    """One row with ``<c>_lo`` and ``<c>_hi`` for each column.
 
-    Exact bounds interpolate linearly between order statistics (position q(n-1)).
-    Spark's exact ``percentile`` keeps one count per distinct value; for columns
-    with unbounded distinct values use ``approx=True`` (a fixed-size sketch).
+    Exact bounds interpolate linearly between order statistics (position q(n-1))
+    and are computed without holding a column in one task (``exact_quantiles``).
+    ``approx=True`` uses a fixed-size sketch per column in one aggregation.
     """
-    aggs = []
-    for c in cols:
-        v = nan_to_null(c).cast("double")
-        if approx:
-            q = F.percentile_approx(v, [lo, hi], APPROX_ACCURACY)
-        else:
-            q = F.percentile(v, F.array(F.lit(lo), F.lit(hi)))
-        aggs.append(q.alias(c))
-    row = df.agg(*aggs)
-    return row.select(
-        *[e for c in cols for e in (F.col(c)[0].alias(f"{c}_lo"), F.col(c)[1].alias(f"{c}_hi"))]
+    if approx:
+        aggs = [F.percentile_approx(nan_to_null(c).cast("double"), [lo, hi], APPROX_ACCURACY).alias(c) for c in cols]
+        row = df.agg(*aggs)
+        return row.select(
+            *[e for c in cols for e in (F.col(c)[0].alias(f"{c}_lo"), F.col(c)[1].alias(f"{c}_hi"))]
+        )
+    q = exact_quantiles(df, cols, [lo, hi])
+    pivot = q.groupBy().agg(
+        *[
+            e
+            for c in cols
+            for e in (
+                F.max(F.when((F.col("col") == c) & (F.col("q") == lo), F.col("value"))).alias(f"{c}_lo"),
+                F.max(F.when((F.col("col") == c) & (F.col("q") == hi), F.col("value"))).alias(f"{c}_hi"),
+            )
+        ]
     )
+    return pivot
 
 
 def winsorize(

@@ -281,3 +281,18 @@ def test_map_points_floor(spark):
 def test_hotspot_spread(snapshot_frame):
     out = {r.timestamp: (r.min_value, r.max_value, r.spread) for r in snapshots.hotspot_spread(snapshot_frame).collect()}
     assert sorted(out.values()) == [(10.0, 20.0, 10.0), (30.0, 40.0, 10.0)]
+
+
+def test_exact_quantiles_match_numpy_with_repeats(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    a = np.round(rng.gamma(2.0, 20.0, 3000), 1)
+    b = rng.integers(0, 5, 3000).astype(float)
+    rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(6)
+    got = {(r.col, r.q): r.value for r in stats.exact_quantiles(df, ["a", "b"], [0.0, 0.01, 0.5, 0.99, 1.0]).collect()}
+    bvals = np.array([y for _, y in rows if y is not None])
+    for q in (0.0, 0.01, 0.5, 0.99, 1.0):
+        assert got[("a", q)] == pytest.approx(float(np.quantile(a, q)))
+        assert got[("b", q)] == pytest.approx(float(np.quantile(bvals, q)))
