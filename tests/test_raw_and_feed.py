@@ -297,3 +297,23 @@ def test_station_data_completeness(spark):
     df = spark.createDataFrame(rows, "timestamp timestamp, station_id string, pm25 double, pm10 double")
     out = {r.pollutant: (r.hours, r.valued_hours, r.completeness) for r in quality.station_data_completeness(df, ["pm25", "pm10"]).collect()}
     assert out == {"pm25": (4, 2, 0.5), "pm10": (4, 0, 0.0)}
+
+
+def test_station_csv_headers_aligned_by_name(spark):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Two made-up exports: columns in different orders, the second without O3.
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("No,year,month,day,hour,PM2.5,PM10,SO2,NO2,CO,O3,TEMP,PRES,DEWP,RAIN,wd,WSPM,station\n")
+        f.write("1,2024,1,1,0,10,20,3,4,500,60,1.5,1000,-2,0,N,1.1,Alpha\n")
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write("station,WSPM,DEWP,TEMP,CO,NO2,SO2,PM10,PM2.5,hour,day,month,year\n")
+        f.write("Beta,2.2,-3,2.5,600,5,4,30,NA,1,1,1,2024\n")
+    raw = raw_rows.read_station_csv(spark, [os.path.join(folder, "a.csv"), os.path.join(folder, "b.csv")])
+    out = {r.station_id: r for r in raw_rows.clean_raw_readings(raw).collect()}
+    assert out["Alpha"].pm25 == 10.0 and out["Alpha"].o3 == 60.0 and out["Alpha"].wind_speed_local == 1.1
+    assert out["Beta"].pm25 is None and out["Beta"].o3 is None and out["Beta"].pm10 == 30.0
+    assert out["Beta"].temp_local == 2.5 and out["Beta"].dewp_local == -3.0
+    assert as_utc(out["Beta"].timestamp) == ts("2024-01-01 01:00").astimezone(UTC)
