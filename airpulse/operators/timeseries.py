@@ -179,22 +179,25 @@ def interpolate_gaps(
     up = Window.partitionBy(*part).orderBy(ts.asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     down = Window.partitionBy(*part).orderBy(ts.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def known(c: str) -> Column:
-        return F.when(F.col(c).isNotNull(), F.struct(ts.alias("t"), F.col(c).alias("v")))
-
-    local = with_chunk.select(
+    # Per measure: the time of the row when its value is known, else NULL.
+    with_known = with_chunk.select("*", *[F.when(F.col(c).isNotNull(), ts).alias(f"_k_{c}") for c in cols])
+    local = with_known.select(
         "station_id",
         "timestamp",
         "_chunk",
         *[F.col(c) for c in cols],
-        *[F.last(known(c), ignorenulls=True).over(up).alias(f"_p_{c}") for c in cols],
-        *[F.last(known(c), ignorenulls=True).over(down).alias(f"_n_{c}") for c in cols],
+        *[F.last(f"_k_{c}", ignorenulls=True).over(up).alias(f"_pt_{c}") for c in cols],
+        *[F.last(c, ignorenulls=True).over(up).alias(f"_pv_{c}") for c in cols],
+        *[F.last(f"_k_{c}", ignorenulls=True).over(down).alias(f"_nt_{c}") for c in cols],
+        *[F.last(c, ignorenulls=True).over(down).alias(f"_nv_{c}") for c in cols],
     )
 
-    # Per-chunk summaries: a few rows per station-week, carried along each station.
-    summary = with_chunk.groupBy(*part).agg(
-        *[F.max(known(c)).alias(f"_last_{c}") for c in cols],
-        *[F.min(known(c)).alias(f"_first_{c}") for c in cols],
+    # Per-chunk summaries (first and last known value): a few rows per station-week.
+    summary = with_known.groupBy(*part).agg(
+        *[F.max(f"_k_{c}").alias(f"_lt_{c}") for c in cols],
+        *[F.max_by(c, f"_k_{c}").alias(f"_lv_{c}") for c in cols],
+        *[F.min(f"_k_{c}").alias(f"_ft_{c}") for c in cols],
+        *[F.min_by(c, f"_k_{c}").alias(f"_fv_{c}") for c in cols],
     )
     earlier = Window.partitionBy("station_id").orderBy(F.col("_chunk").asc()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -204,22 +207,26 @@ def interpolate_gaps(
     )
     carry = summary.select(
         *part,
-        *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_cp_{c}") for c in cols],
-        *[F.last(f"_first_{c}", ignorenulls=True).over(later).alias(f"_cn_{c}") for c in cols],
+        *[F.last(f"_lt_{c}", ignorenulls=True).over(earlier).alias(f"_cpt_{c}") for c in cols],
+        *[F.last(f"_lv_{c}", ignorenulls=True).over(earlier).alias(f"_cpv_{c}") for c in cols],
+        *[F.last(f"_ft_{c}", ignorenulls=True).over(later).alias(f"_cnt_{c}") for c in cols],
+        *[F.last(f"_fv_{c}", ignorenulls=True).over(later).alias(f"_cnv_{c}") for c in cols],
     )
     joined = local.join(carry, list(part), "left")
 
     def filled(c: str) -> Column:
-        prev = F.coalesce(F.col(f"_p_{c}"), F.col(f"_cp_{c}"))
-        nxt = F.coalesce(F.col(f"_n_{c}"), F.col(f"_cn_{c}"))
-        t0, v0, t1, v1 = prev["t"], prev["v"], nxt["t"], nxt["v"]
+        inside_prev, inside_next = F.col(f"_pt_{c}").isNotNull(), F.col(f"_nt_{c}").isNotNull()
+        t0 = F.when(inside_prev, F.col(f"_pt_{c}")).otherwise(F.col(f"_cpt_{c}"))
+        v0 = F.when(inside_prev, F.col(f"_pv_{c}")).otherwise(F.col(f"_cpv_{c}"))
+        t1 = F.when(inside_next, F.col(f"_nt_{c}")).otherwise(F.col(f"_cnt_{c}"))
+        v1 = F.when(inside_next, F.col(f"_nv_{c}")).otherwise(F.col(f"_cnv_{c}"))
         us = F.unix_micros
         slope = (v1 - v0) / (us(t1) - us(t0)).cast("double")
         line = v0 + slope * (us(ts) - us(t0)).cast("double")
         in_reach = (us(ts) - us(t0)) <= F.lit(limit * MICROS_PER_HOUR)
         return (
             F.when(F.col(c).isNotNull(), F.col(c))
-            .when(prev.isNotNull() & nxt.isNotNull() & in_reach, line)
+            .when(t0.isNotNull() & t1.isNotNull() & in_reach, line)
             .alias(c)
         )
 
