@@ -44,7 +44,7 @@ RAW_COLUMN_MAP = {
     "wspm": "wind_speed_local",
 }
 
-# Observation table contract, in column order.
+# Observation table columns, in order.
 OBSERVATION_COLUMNS = ("timestamp", "station_id", "lat", "lon") + POLLUTANTS + WEATHER
 
 # Hours per chunk when a station's hourly series is generated or scanned in pieces.

@@ -78,7 +78,7 @@ def test_playback_frames_repeat_last_instant(snapshot_frame):
     assert len(out) == 6
 
 
-def test_kpi_summary_reference_values(metric_frame):
+def test_kpi_summary_expected_values(metric_frame):
     row = kpis.kpi_summary(metric_frame, "pm25", {"pm25": 25}).collect()[0]
     assert row.latest_mean == pytest.approx(55)
     assert row.rolling_24h_mean == pytest.approx(35)
@@ -111,7 +111,7 @@ def test_exceedance_is_strict(spark):
     assert (by_station["o3"].valued_hours, by_station["o3"].exceed_hours) == (0, 0)
 
 
-def test_correlation_reference_values(metric_frame):
+def test_correlation_expected_values(metric_frame):
     m = {(r.var_x, r.var_y): r.r for r in stats.correlation_matrix(metric_frame, ["pm25", "pm10", "temp", "humidity", "wind_speed"]).collect()}
     assert m[("pm25", "pm10")] == pytest.approx(1.0)
     assert m[("pm25", "temp")] == pytest.approx(1.0)
