@@ -87,16 +87,6 @@ def feed_location_directory(locations: DataFrame) -> DataFrame:
     )
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id (repeated deliveries are identical rows).
-
-    Hash-partitioned on payload_id with the session's partition count, so the
-    deduplication and the parse that follows run in parallel tasks.
-    """
-    n = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return payloads.repartition(n, "payload_id").dropDuplicates(["payload_id"])
-
-
 def annotate_results(payloads: DataFrame) -> DataFrame:
     """Every result of the given payloads, parsed, with ``reason`` NULL when usable."""
     results = payloads.select(
@@ -154,8 +144,17 @@ def annotate_results(payloads: DataFrame) -> DataFrame:
 
 
 def annotate_feed_results(payloads: DataFrame) -> DataFrame:
-    """Every result of every distinct payload, parsed, with ``reason`` NULL when usable."""
-    return annotate_results(distinct_payloads(payloads))
+    """Every result of every distinct payload, parsed, with ``reason`` NULL when usable.
+
+    Payloads are hash-partitioned by payload_id and parsed there in parallel; the
+    repeated deliveries are then dropped per (payload_id, result_no) within those
+    partitions (no further shuffle).  Because the parse sits below that
+    aggregation, a filter on ``reason`` cannot be pushed into it, so each result
+    is parsed once whatever is selected afterwards.
+    """
+    n = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parsed = annotate_results(payloads.repartition(n, "payload_id"))
+    return parsed.dropDuplicates(["payload_id", "result_no"])
 
 
 def feed_measurements(payloads: DataFrame) -> DataFrame:
