@@ -144,3 +144,23 @@ def rank_stations_all_pollutants(df: DataFrame, pollutants: Sequence[str] | None
     w = Window.partitionBy("pollutant").orderBy(F.col("mean_value").desc_nulls_last(), F.col("station_id").asc())
     ranked = long.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n)
     return ranked.select("pollutant", "rank", "station_id", "mean_value")
+
+
+def latest_mean(df: DataFrame, pollutant: str = "pm25") -> DataFrame:
+    """One row: the mean over the rows at the table's latest timestamp."""
+    return kpi_summary(df, pollutant).select("latest_mean")
+
+
+def trailing_mean(df: DataFrame, pollutant: str = "pm25", hours: int = 24) -> DataFrame:
+    """One row: the pooled mean of rows with timestamp >= latest - hours (both ends included)."""
+    return kpi_summary(df, pollutant, hours=hours).select("rolling_24h_mean")
+
+
+def exceedance_count(df: DataFrame, pollutant: str = "pm25", thresholds: Mapping[str, float] | None = None) -> DataFrame:
+    """One row: the number of rows (station-hours) strictly above the pollutant's threshold."""
+    return kpi_summary(df, pollutant, thresholds).select("exceed_hours")
+
+
+def station_spread(df: DataFrame, pollutant: str = "pm25") -> DataFrame:
+    """One row: max - min over the rows at the table's latest timestamp."""
+    return kpi_summary(df, pollutant).select("station_spread")

@@ -175,3 +175,26 @@ def kept_raw_lines(raw: DataFrame, tz: str = config.TIMEZONE) -> DataFrame:
         .drop("reason")
         .dropDuplicates(["source_file", "line_no"])
     )
+
+
+def assemble_timestamp(raw: DataFrame, tz: str = config.TIMEZONE) -> DataFrame:
+    """Adds ``timestamp`` from local date parts and drops rows without a valid time or station."""
+    raw = canonical_raw(raw)
+    ts = raw_timestamp(raw, tz)
+    station = F.col("station")
+    return raw.withColumn("timestamp", ts).where(
+        F.col("timestamp").isNotNull() & station.isNotNull() & (station != "")
+    )
+
+
+def coerce_measures(raw: DataFrame) -> DataFrame:
+    """The nine measures as DOUBLEs (junk, NaN and sensor error codes NULL), replacing the text columns."""
+    raw = canonical_raw(raw)
+    text = ("pm2_5", "pm10", "so2", "no2", "co", "o3", "temp", "dewp", "wspm")
+    keep = [c for c in raw.columns if c not in text]
+    return raw.select(*keep, *raw_measures(raw))
+
+
+def mask_negative_readings(df: DataFrame, cols=config.NON_NEGATIVE_RAW) -> DataFrame:
+    """Pollutants and wind speed below zero become NULL; zero stays, temperatures keep their sign."""
+    return df.select(*[F.when(F.col(c) >= 0, F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])

@@ -317,3 +317,15 @@ def test_station_csv_headers_aligned_by_name(spark):
     assert out["Beta"].pm25 is None and out["Beta"].o3 is None and out["Beta"].pm10 == 30.0
     assert out["Beta"].temp_local == 2.5 and out["Beta"].dewp_local == -3.0
     assert as_utc(out["Beta"].timestamp) == ts("2024-01-01 01:00").astimezone(UTC)
+
+
+def test_stepwise_raw_cleaning(spark):
+    raw = raw_frame(spark, [
+        ("f", 1, "2024", "1", "1", "24", "A", "-1", "-5", "-6", "2"),
+        ("f", 2, "2024", "2", "30", "0", "A", "3", None, None, None),
+    ])
+    timed = raw_rows.assemble_timestamp(raw)
+    assert timed.count() == 1
+    typed = raw_rows.mask_negative_readings(raw_rows.coerce_measures(timed))
+    row = typed.collect()[0]
+    assert (row.pm25, row.temp_local, row.dewp_local, row.wind_speed_local) == (None, -5.0, -6.0, 2.0)
