@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType
 
 MICROS_PER_HOUR = 3_600_000_000
-SECONDS_PER_HOUR = 3600
 
 
 def col_of(c: str | Column) -> Column:
@@ -112,11 +111,6 @@ def hour_floor(ts: str | Column) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))
 
 
-def hours_between(later: Column, earlier: Column) -> Column:
-    """(later - earlier) in hours, as DOUBLE."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_HOUR))
-
-
 def add_hours(ts: Column, hours: Column | int) -> Column:
     h = hours if isinstance(hours, Column) else F.lit(hours)
     return ts + F.make_dt_interval(F.lit(0), h.cast("int"))

@@ -16,15 +16,11 @@ from pyspark.sql import functions as F
 from airpulse import config
 from airpulse.functions.exprs import (
     MICROS_PER_HOUR,
-    hour_floor,
     local_day,
     nan_to_null,
     present_columns,
 )
 
-KEY = ("station_id", "timestamp")
-
-
 def _measures(df: DataFrame, measures: Sequence[str] | None) -> list[str]:
     return present_columns(df, measures if measures is not None else config.RAW_MEASURES)
 
@@ -271,7 +267,3 @@ def city_daily_means_long(
     return long.groupBy("pollutant", "day").agg(
         F.avg("mean").alias("value"), F.count(F.lit(1)).cast("bigint").alias("stations")
     )
-
-
-def hour_of(ts: str | Column) -> Column:
-    return hour_floor(ts)
