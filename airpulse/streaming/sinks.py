@@ -13,13 +13,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airpulse.sources.tables import micros_timestamps
+
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+    with micros_timestamps(df.sparkSession):
+        df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
 def split_writer(
