@@ -296,3 +296,26 @@ def test_exact_quantiles_match_numpy_with_repeats(spark):
     for q in (0.0, 0.01, 0.5, 0.99, 1.0):
         assert got[("a", q)] == pytest.approx(float(np.quantile(a, q)))
         assert got[("b", q)] == pytest.approx(float(np.quantile(bvals, q)))
+
+
+def test_load_observations_checks_table_and_keys(spark, tmp_path):
+    from airpulse.sources.observations import prepare_observations, read_observations
+
+    with pytest.raises(FileNotFoundError, match="observation table"):
+        read_observations(spark, str(tmp_path / "missing"))
+    with pytest.raises(ValueError, match="station_id"):
+        prepare_observations(spark.createDataFrame([(1.0,)], "pm25 double").withColumn("timestamp", F.current_timestamp()))
+    naive = spark.createDataFrame([(dt.datetime(2025, 1, 1, 8, 0), "A", float("nan"))], "timestamp timestamp_ntz, station_id string, pm25 double")
+    row = prepare_observations(naive).collect()[0]
+    assert utc_naive(row.timestamp.replace(tzinfo=dt.timezone.utc)) == dt.datetime(2025, 1, 1, 0, 0) and row.pm25 is None
+
+
+def test_station_table_filter_and_union_by_name(spark, snapshot_frame):
+    from airpulse.sources.raw_rows import union_sources
+
+    stations = spark.createDataFrame([("B",)], "station_id string")
+    assert {r.station_id for r in selection.filter_stations(snapshot_frame, stations).collect()} == {"B"}
+    a = spark.createDataFrame([(1, "x")], "id int, a string")
+    b = spark.createDataFrame([("y", 2)], "b string, id int")
+    rows = sorted(map(tuple, union_sources([a, b, a]).select("id", "a", "b").collect()), key=str)
+    assert rows == [(1, "x", None), (1, "x", None), (2, None, "y")]
