@@ -101,3 +101,35 @@ def events_all_pollutants(
 ) -> DataFrame:
     """Heavy-day and sharp-shift events for several pollutants from one daily series."""
     return label_events(daily_episodes(df, pollutants, tz, heavy_q, shift_q))
+
+
+def episode_spans(
+    df: DataFrame,
+    pollutants: Sequence[str] | None = None,
+    tz: str = config.TIMEZONE,
+    heavy_q: float = 0.9,
+) -> DataFrame:
+    """Runs of consecutive heavy days merged into episodes, per pollutant.
+
+    (pollutant, first_day, last_day, days, peak_day, peak_value): heavy days as in
+    ``heavy_days``; consecutive calendar days form one episode (a day without a
+    city mean breaks it).  Days are numbered per pollutant, and a run is the set of
+    days whose date minus its number is constant; the series is bounded by days.
+    """
+    ep = daily_episodes(df, pollutants, tz, heavy_q=heavy_q)
+    heavy = ep.where(F.col("value") >= F.col("heavy_threshold")).select("pollutant", "day", "value")
+    n = F.row_number().over(Window.partitionBy("pollutant").orderBy("day"))
+    runs = heavy.withColumn("_run", F.date_sub(F.col("day"), n - 1))
+    return runs.groupBy("pollutant", "_run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        F.max(F.struct("value", F.col("day"))).alias("_peak"),
+    ).select(
+        "pollutant",
+        "first_day",
+        "last_day",
+        "days",
+        F.col("_peak.day").alias("peak_day"),
+        F.col("_peak.value").alias("peak_value"),
+    )

@@ -348,3 +348,7 @@ def raw_file_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_landing_delay(feed_measurements(spark, data_dir))
+
+
+def episode_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episodes.episode_spans(_obs(spark, data_dir), config.POLLUTANTS, TZ)

@@ -319,3 +319,12 @@ def test_station_table_filter_and_union_by_name(spark, snapshot_frame):
     b = spark.createDataFrame([("y", 2)], "b string, id int")
     rows = sorted(map(tuple, union_sources([a, b, a]).select("id", "a", "b").collect()), key=str)
     assert rows == [(1, "x", None), (1, "x", None), (2, None, "y")]
+
+
+def test_episode_spans_merge_consecutive_heavy_days(spark):
+    values = [10, 10, 90, 95, 10, 10, 80, 10, 10, 10, 10, 10, 10, 10, 10, 10, 10, 10, 10, 10]
+    rows = [(ts(f"2025-01-{d + 1:02d} 01:00"), "A", float(v)) for d, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "timestamp timestamp, station_id string, pm25 double")
+    spans = sorted((str(r.first_day), str(r.last_day), r.days, str(r.peak_day), r.peak_value)
+                   for r in episodes.episode_spans(df, ["pm25"]).collect())
+    assert spans == [("2025-01-03", "2025-01-04", 2, "2025-01-04", 95.0), ("2025-01-07", "2025-01-07", 1, "2025-01-07", 80.0)]
