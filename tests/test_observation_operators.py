@@ -322,9 +322,28 @@ def test_station_table_filter_and_union_by_name(spark, snapshot_frame):
 
 
 def test_episode_spans_merge_consecutive_heavy_days(spark):
-    values = [10, 10, 90, 95, 10, 10, 80, 10, 10, 10, 10, 10, 10, 10, 10, 10, 10, 10, 10, 10]
-    rows = [(ts(f"2025-01-{d + 1:02d} 01:00"), "A", float(v)) for d, v in enumerate(values)]
+    import numpy as np
+
+    values = [10.0] * 40
+    for day, v in ((2, 95.0), (3, 96.0), (4, 97.0), (8, 98.0), (20, 50.0)):
+        values[day] = v
+    rows = [(ts("2025-01-01 01:00") + dt.timedelta(days=d), "A", v) for d, v in enumerate(values)]
     df = spark.createDataFrame(rows, "timestamp timestamp, station_id string, pm25 double")
-    spans = sorted((str(r.first_day), str(r.last_day), r.days, str(r.peak_day), r.peak_value)
-                   for r in episodes.episode_spans(df, ["pm25"]).collect())
-    assert spans == [("2025-01-03", "2025-01-04", 2, "2025-01-04", 95.0), ("2025-01-07", "2025-01-07", 1, "2025-01-07", 80.0)]
+    threshold = float(np.quantile(values, 0.9))
+    heavy = [d for d, v in enumerate(values) if v >= threshold]
+    expected, run = [], []
+    for d in heavy:
+        if run and d != run[-1] + 1:
+            expected.append(run)
+            run = []
+        run.append(d)
+    expected.append(run)
+
+    def day(d):
+        return str(dt.date(2025, 1, 1) + dt.timedelta(days=d))
+
+    want = sorted((day(r[0]), day(r[-1]), len(r), day(max(r, key=lambda d: (values[d], d))), max(values[d] for d in r)) for r in expected)
+    got = sorted((str(r.first_day), str(r.last_day), r.days, str(r.peak_day), r.peak_value)
+                 for r in episodes.episode_spans(df, ["pm25"]).collect())
+    assert got == want
+    assert any(r[2] >= 3 for r in got)
