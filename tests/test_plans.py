@@ -1,4 +1,5 @@
-"""Physical plans: filters reach the scan, scans read only needed columns, no Python evaluation."""
+"""Physical plans: filters reach the scan, scans read only needed columns, no Python evaluation,
+no cross joins."""
 
 import inspect
 
@@ -29,6 +30,7 @@ BATCH_JOBS = [
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_python_evaluation(spark, sf0001, name):
+def test_no_python_evaluation_and_no_cross_join(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert "EvalPython" not in text and "PythonUDF" not in text
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
