@@ -1,0 +1,89 @@
+"""Secret scan with corpus-wide ownership frequency, in DataFrame expressions throughout.
+
+Fixed patterns find assigned passwords, access keys and hex strings.  Beside them, any long
+word of letters and digits is a candidate.  The corpus decides on those: a string that many
+owners or repositories hold is a copied example, one that stays with its owner looks live.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from airpulse.functions.ordering import checkpoint_dir
+
+#: Patterns in the order in which their spans are listed, the group that is the secret, its least length.
+KINDS = {
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+    "access": (r"AKIA[A-Z0-9]+", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
+    "owned": (r"[A-Za-z0-9+/_-]{20,}", 0, 20),
+}
+BASE = ("assign", "access", "hex")
+#: A string is a copied example from this many distinct owners or repositories on.
+OWNERS = 3
+REPOSITORIES = 10
+
+SPAN = "struct<start:int,rank:int,end:int,hash:bigint>"
+
+
+def spans(text: Column, kind: str) -> Column:
+    """Leftmost non-overlapping matches of a kind: array of (start, rank, end, hash), in code points.
+
+    The text between the matches and the matches themselves add up to their places.
+    """
+    pattern, group, least = KINDS[kind]
+    parts = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("secret")
+    )
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def add(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["gap"])
+        end = start + F.coalesce(F.length(part["all"]), F.lit(0))
+        found = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), end.alias("end"), F.xxhash64(part["secret"]).alias("hash"))
+        good = F.length(part["secret"]) >= least
+        if kind == "owned":
+            good &= part["secret"].rlike("[0-9]") & part["secret"].rlike("[A-Za-z]")
+        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda state: state["found"])).otherwise(none)
+
+
+def _listed(found: Column) -> Column:
+    """Spans as kind:start:end, by start and then kind, comma-joined."""
+    names = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(F.array_sort(found), lambda s: F.concat_ws(":", names[s["rank"]], s["start"], s["end"])), ",")
+
+
+def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_owned, n_copied.
+
+    ``spans`` lists the matches of the fixed patterns, then as kind ``owned`` the candidates
+    that stay with their owner and overlap no fixed match.  ``n_copied`` counts the fixed
+    matches whose secret is a widely copied example; they stay listed.  Distinct owners and
+    repositories are counted over all rows; a repository belongs to its owner, and null ones
+    count as one each.  A null text is an empty one and has no spans.
+    """
+    checkpoint_dir(docs.sparkSession)
+    body = F.coalesce(F.col(text), F.lit(""))
+    table = docs.select(F.col(doc_id).alias("doc_id"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), body.alias("body"))
+    base = F.concat(*[spans(F.col("body"), k) for k in BASE])
+    table = table.select("doc_id", "owner", "repository", F.monotonically_increasing_id().alias("row"), base.alias("base"), spans(F.col("body"), "owned").alias("more"))
+    apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    table = table.withColumn("more", apart).checkpoint()
+
+    each = table.select("row", "owner", "repository", F.explode(F.concat("base", "more")).alias("span")).withColumn("hash", F.col("span.hash"))
+    homes = each.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+    wide = homes.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+    wide = wide.where((F.col("owners") >= OWNERS) | (F.col("repositories") >= REPOSITORIES)).select("hash", F.lit(True).alias("copied"))
+    copied = each.join(wide, "hash").groupBy("row").agg(F.collect_set("hash").alias("copied"))
+    out = table.join(copied, "row", "left").withColumn("copied", F.coalesce("copied", F.array().cast("array<bigint>")))
+    owned = F.filter("more", lambda m: ~F.array_contains(F.col("copied"), m["hash"]))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["rank"] == list(KINDS).index(kind))).cast("bigint")
+    return out.select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in BASE], F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.concat(F.col("base"), owned)).alias("spans"), F.size(owned).cast("bigint").alias("n_owned"),
+        F.size(F.filter("base", lambda s: F.array_contains(F.col("copied"), s["hash"]))).cast("bigint").alias("n_copied"),
+    )
