@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airpulse.llm import contamination, mixing, simhash, tokens, toxicity
+from airpulse.llm import contamination, credentials, language_model, lines, mixing, neighbours, quality, simhash, tokens, toxicity
 from airpulse.llm.common import held_out, read_table
 
 
@@ -42,3 +43,30 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     index = toxicity.learn(docs, labels, ~held_out("doc_id", 3, 1))
     return toxicity.toxicity(docs, index).select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", "predicted", "words", "examples")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that repeat, exactly or nearly, a line kept elsewhere."""
+    return lines.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and other credentials in each document, told apart from copied examples."""
+    return credentials.scan_secrets(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of six sevenths of them."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), held_out("doc_id", 7, 2))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    network = quality.learn(docs, labels, ~held_out("doc_id", 4, 2))
+    return quality.quality(docs, network).select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", "predicted")
