@@ -130,7 +130,7 @@ def line_components(occurrences: DataFrame, docs: DataFrame, text: str = "text")
     """(node, root) of all lines that are linked to another, directly or in steps.
 
     Lines in a band are compared with the band's first line; then, where the rest of a band
-    is not all connected, with its next four, sixteen and so on.  So every pair of a band is
+    is not all connected, with its next sixteen and so on.  So every pair of a band is
     either compared or already connected, and connected lines never write out their pairs.
     """
     band = Window.partitionBy("band")
@@ -153,7 +153,7 @@ def line_components(occurrences: DataFrame, docs: DataFrame, text: str = "text")
         members = rest.withColumn("low", F.min("root").over(band)).withColumn("high", F.max("root").over(band)).where("low < high").drop("low", "high").checkpoint()
         if members.isEmpty():
             return roots
-        leaders *= 4
+        leaders *= 16
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
