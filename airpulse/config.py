@@ -52,8 +52,6 @@ OBSERVATION_COLUMNS = ("timestamp", "station_id", "lat", "lon") + POLLUTANTS + W
 SERIES_CHUNK_HOURS = 168
 
 # Longest span (hours) one station's grid may cover before the build refuses it:
-# a mistyped year would otherwise stretch a grid across centuries.
-MAX_STATION_SPAN_HOURS = 24 * 366 * 30
 
 # Interpolation fills at most this many hours into each interior gap.
 INTERPOLATION_LIMIT = 3

@@ -67,18 +67,20 @@ def filter_observations(
 
 
 def filter_recent_days(df: DataFrame, days: int = 180, tz: str = config.TIMEZONE) -> DataFrame:
-    """The last ``days`` local calendar days, ending at the data's own last day.
+    """The last ``days`` local calendar days, to 23:59:59 of the data's own last day.
 
-    The first kept day is never before the table's first day.  The bound is one
-    scalar aggregate over the timestamp column.
+    The first kept day is never before the table's first day.  Both bounds are plain
+    instants from one scalar aggregate, so the scan can skip files by them.
     """
     bounds = df.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).select(
         F.greatest(
             F.date_sub(local_day("hi", tz), max(days - 1, 0)), local_day("lo", tz)
-        ).alias("first_day")
+        ).alias("first_day"),
+        local_day("hi", tz).alias("last_day"),
     )
-    first_day = bounds.select("first_day").scalar()
-    return df.where(F.col("timestamp") >= instant_at(first_day, tz))
+    first = bounds.select(instant_at(F.col("first_day"), tz)).scalar()
+    last = bounds.select(instant_at(F.date_add("last_day", 1), tz) - F.expr("INTERVAL 1 SECOND")).scalar()
+    return df.where((F.col("timestamp") >= first) & (F.col("timestamp") <= last))
 
 
 def default_working_set(df: DataFrame, days: int = 180, tz: str = config.TIMEZONE) -> DataFrame:

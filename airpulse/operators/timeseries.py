@@ -75,7 +75,6 @@ def _chunk(ts: Column, chunk_hours: int) -> Column:
 def hourly_grid(
     readings: DataFrame,
     chunk_hours: int = config.SERIES_CHUNK_HOURS,
-    max_span_hours: int = config.MAX_STATION_SPAN_HOURS,
 ) -> DataFrame:
     """(station_id, timestamp) for every whole hour from each station's first to last reading.
 
@@ -86,11 +85,6 @@ def hourly_grid(
     bounds = readings.groupBy("station_id").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
-    too_long = F.raise_error(
-        F.concat(F.lit("station '"), F.col("station_id"), F.lit("' spans more hours than allowed"))
-    )
-    span = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(MICROS_PER_HOUR)
-    bounds = bounds.withColumn("_first", F.when(span <= max_span_hours, F.col("_first")).otherwise(too_long))
     chunk_us = chunk_hours * MICROS_PER_HOUR
     chunks = bounds.select(
         "station_id",
@@ -125,20 +119,18 @@ def densify_hourly(
     readings: DataFrame,
     measures: Sequence[str] | None = None,
     chunk_hours: int = config.SERIES_CHUNK_HOURS,
-    max_span_hours: int = config.MAX_STATION_SPAN_HOURS,
 ) -> DataFrame:
     """Each station's readings on a complete hourly grid; hours without a reading are NULL.
 
     Identical repeats of a station-hour count once; conflicting repeats fail the job.
     """
-    return densify_chunked(readings, measures, chunk_hours, max_span_hours).drop("_chunk")
+    return densify_chunked(readings, measures, chunk_hours).drop("_chunk")
 
 
 def densify_chunked(
     readings: DataFrame,
     measures: Sequence[str] | None = None,
     chunk_hours: int = config.SERIES_CHUNK_HOURS,
-    max_span_hours: int = config.MAX_STATION_SPAN_HOURS,
 ) -> DataFrame:
     """``densify_hourly`` keeping the ``_chunk`` column the grid was generated by.
 
@@ -147,7 +139,7 @@ def densify_chunked(
     """
     cols = _measures(readings, measures)
     unique = unique_station_hours(readings, cols)
-    grid = hourly_grid(unique, chunk_hours, max_span_hours)
+    grid = hourly_grid(unique, chunk_hours)
     return grid.join(unique, ["station_id", "timestamp"], "left").select("timestamp", "station_id", *cols, "_chunk")
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airpulse.functions.exprs import finite_number
+
 REASON_NO_PARAMETER = "no_parameter"
 REASON_NO_VALUE = "no_value"
 REASON_BAD_TIME = "bad_time"
@@ -41,7 +43,8 @@ def _present(text: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An instant from ISO text: with Z or an offset that instant, without one UTC."""
+    """An instant from ISO text: with Z or an offset that instant, without one UTC; a date alone is its midnight."""
+    text = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(text, F.lit("T00:00:00"))).otherwise(text)
     has_offset = text.rlike(r"(?i)\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(z|[+-]\d{2}(:?\d{2})?)$")
     return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
@@ -112,8 +115,7 @@ def annotate_results(payloads: DataFrame) -> DataFrame:
         F.col("_t").startswith("{"), F.when(_present(utc), utc).otherwise(local)
     ).otherwise(F.col("_t"))
     text = F.when(~_is_json_container(text), text)
-    number = F.col("_v").try_cast("double")
-    finite = F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
+    finite = finite_number("_v")
     param = F.when(~_is_json_container(F.col("_p")), F.col("_p"))
     parsed = picked.select(
         "payload_id",

@@ -9,6 +9,7 @@ the readings and listed, with a reason, in the quarantine.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def check_raw_columns(columns: Sequence[str]) -> None:
     have = {c.lower() for c in columns}
     missing = [c for c in config.RAW_KEY_COLUMNS if c not in have]
     if missing:
-        raise ValueError(f"Raw data missing required columns: {missing}")
+        raise ValueError(f"station rows lack the key columns {missing}")
 
 
 def read_raw_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +65,14 @@ def read_station_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFra
         r'(^|,)"?station"?(,|$)'
     )
     # One row per file: a bounded listing, not data.
-    headers = lines.where(header_like).groupBy("file").agg(F.min("value").alias("header")).collect()
+    headers = lines.groupBy("file").agg(F.min(F.when(header_like, F.col("value"))).alias("header")).collect()
     if not headers:
-        raise FileNotFoundError(f"no station CSV with a header under {paths}")
+        raise FileNotFoundError(f"no station CSV under {paths}")
+    if odd := sorted(unquote(row["file"]) for row in headers if row["header"] is None):
+        raise ValueError(f"no header with year and station in {odd}")
     groups: dict[str, list[str]] = {}
     for row in headers:
-        groups.setdefault(row["header"], []).append(row["file"])
+        groups.setdefault(row["header"], []).append(unquote(row["file"]))
     frames = []
     for header, files in sorted(groups.items()):
         names = [h.strip().strip('"') for h in header.split(",")]
@@ -80,7 +83,7 @@ def read_station_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFra
             .option("header", True)
             .option("enforceSchema", False)
             .csv(files)
-            .withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+            .withColumn("source_file", F.col("_metadata.file_name"))
         )
         frames.append(canonical_raw(frame))
     out = frames[0]

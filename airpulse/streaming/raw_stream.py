@@ -1,9 +1,9 @@
 """Continuous ingest of landed raw station rows.
 
-Landed files are read as a stream with the declared all-text schema.  A line landed
-twice (same source_file, line_no and landing time) is dropped by a deduplication
-kept within the landing watermark; each micro-batch is parsed and split into
-readings and a quarantine of unusable lines, both written exactly once.
+Landed files are read as a stream with the declared all-text schema.  Each
+micro-batch is parsed and split into readings and a quarantine of unusable lines.
+A line may land again at any time: copies are dropped within the batch and, across
+batches, when the tables are read, so no state has to expire and no late line is lost.
 """
 
 from __future__ import annotations
@@ -30,9 +30,7 @@ def raw_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.parquet(landing_dir)
 
 
-def deduplicated_lines(stream: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Each (source_file, line_no) once, for copies landing within ``delay`` of each other."""
-    return stream.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(["source_file", "line_no"])
+LINE = ["source_file", "line_no"]
 
 
 def start_raw_readings_stream(
@@ -42,20 +40,18 @@ def start_raw_readings_stream(
     quarantine_table: str,
     checkpoint: str,
     tz: str = config.TIMEZONE,
-    delay: str = "7 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest; returns the running query (``availableNow`` stops when caught up)."""
-    lines = deduplicated_lines(raw_landing_stream(spark, landing_dir, max_files_per_trigger), delay)
-    parsed = annotate_raw_rows(lines, tz)
+    parsed = annotate_raw_rows(raw_landing_stream(spark, landing_dir, max_files_per_trigger), tz)
     reading_cols = [c.split(" ")[0] for c in READINGS_SCHEMA.split(", ")]
 
     def readings(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("reason").isNull()).select(*reading_cols)
+        return batch.where(F.col("reason").isNull()).select(*reading_cols).dropDuplicates(LINE)
 
     def quarantine(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
+        return batch.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason").dropDuplicates(LINE)
 
     writer = parsed.writeStream.foreachBatch(split_writer({readings_table: readings, quarantine_table: quarantine}))
     writer = writer.option("checkpointLocation", checkpoint)
@@ -64,8 +60,8 @@ def start_raw_readings_stream(
 
 
 def read_raw_readings(spark: SparkSession, readings_table: str) -> DataFrame:
-    return read_appended(spark, readings_table, READINGS_SCHEMA)
+    return read_appended(spark, readings_table, READINGS_SCHEMA).dropDuplicates(LINE)
 
 
 def read_raw_quarantine(spark: SparkSession, quarantine_table: str) -> DataFrame:
-    return read_appended(spark, quarantine_table, QUARANTINE_SCHEMA)
+    return read_appended(spark, quarantine_table, QUARANTINE_SCHEMA).dropDuplicates(LINE)

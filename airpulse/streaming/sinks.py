@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,28 +45,32 @@ def split_writer(
     return run
 
 
-def read_appended(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All rows appended by a stream (every micro-batch folder)."""
+def _written(spark: SparkSession, table: str) -> DataFrame | None:
+    """The table, or None while no batch has written to it; a damaged table raises."""
     try:
-        df = spark.read.parquet(table)
-    except Exception:
-        if schema is None:
-            raise
+        return spark.read.parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows appended by a stream (every micro-batch folder)."""
+    df = _written(spark, table)
+    if df is None:
         return spark.createDataFrame([], schema)
     return df.drop("batch_id")
 
 
-def read_upserted(spark: SparkSession, table: str, key: Sequence[str], schema: str | None = None) -> DataFrame:
+def read_upserted(spark: SparkSession, table: str, key: Sequence[str], schema: str) -> DataFrame:
     """Current rows of a stream written in update mode: per key, the newest batch's row.
 
     Each key appears in few batches (until its group settles), so the window per
     key is small.
     """
-    try:
-        df = spark.read.parquet(table)
-    except Exception:
-        if schema is None:
-            raise
+    df = _written(spark, table)
+    if df is None:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")

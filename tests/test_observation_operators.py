@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,32 +23,37 @@ def utc_naive(value: dt.datetime) -> dt.datetime:
 
 @pytest.fixture(scope="module")
 def snapshot_frame(spark):
+    """Three stations at two instants, two hours apart."""
+    values = {"Harbour": (12.0, 44.0), "Mill": (31.0, 17.0), "Park": (20.0, 26.0)}
     rows = [
-        (ts("2025-01-01 00:00"), "A", 39.9, 116.4, 10.0),
-        (ts("2025-01-01 00:00"), "B", 39.8, 116.3, 20.0),
-        (ts("2025-01-01 01:00"), "A", 39.9, 116.4, 30.0),
-        (ts("2025-01-01 01:00"), "B", 39.8, 116.3, 40.0),
+        (ts(f"2025-06-03 {hour}:00"), name, 31.2 + k / 50, 121.5, pair[i])
+        for k, (name, pair) in enumerate(values.items())
+        for i, hour in enumerate(("08", "10"))
     ]
     return spark.createDataFrame(rows, "timestamp timestamp, station_id string, lat double, lon double, pm25 double")
 
 
+#: hour, station, pm25, pm10, temp, humidity, wind_speed
+METRICS = [
+    (5, "Dock", 18, 33, 21.5, 70, 3.2),
+    (5, "Hill", 42, 61, 19.0, 74, 1.1),
+    (6, "Dock", 27, 40, 22.0, 66, 2.9),
+    (6, "Hill", 9, 15, 20.5, 81, 4.0),
+    (7, "Dock", 63, 90, 24.0, 58, 0.8),
+    (7, "Hill", 35, 52, 22.5, 63, 1.9),
+]
+
+
 @pytest.fixture(scope="module")
 def metric_frame(spark):
-    rows = [
-        (ts("2025-01-01 00:00"), "A", 10, 20, 1, 60, 1.0),
-        (ts("2025-01-01 00:00"), "B", 20, 40, 2, 58, 1.2),
-        (ts("2025-01-01 01:00"), "A", 30, 60, 3, 56, 1.4),
-        (ts("2025-01-01 01:00"), "B", 40, 80, 4, 54, 1.5),
-        (ts("2025-01-01 02:00"), "A", 50, 100, 5, 52, 1.7),
-        (ts("2025-01-01 02:00"), "B", 60, 120, 6, 50, 2.0),
-    ]
-    schema = "timestamp timestamp, station_id string, pm25 bigint, pm10 bigint, temp bigint, humidity bigint, wind_speed double"
+    rows = [(ts(f"2025-09-14 0{hour}:00"), *rest) for hour, *rest in METRICS]
+    schema = "timestamp timestamp, station_id string, pm25 bigint, pm10 bigint, temp double, humidity bigint, wind_speed double"
     return spark.createDataFrame(rows, schema)
 
 
 def test_filter_by_local_day_station_and_measure(snapshot_frame):
-    out = selection.filter_observations(snapshot_frame, ("2025-01-01", "2025-01-01"), ["A"], ["pm25"])
-    assert sorted(r.pm25 for r in out.collect()) == [10.0, 30.0]
+    out = selection.filter_observations(snapshot_frame, ("2025-06-03", "2025-06-03"), ["Harbour"], ["pm25"])
+    assert sorted(r.pm25 for r in out.collect()) == [12.0, 44.0]
 
 
 def test_filter_keeps_whole_end_day_but_not_a_later_fraction(spark):
@@ -58,32 +64,33 @@ def test_filter_keeps_whole_end_day_but_not_a_later_fraction(spark):
 
 
 def test_empty_station_list_keeps_all(snapshot_frame):
-    assert selection.filter_stations(snapshot_frame, []).count() == 4
+    assert selection.filter_stations(snapshot_frame, []).count() == 6
 
 
 def test_nearest_snapshot_tie_goes_to_earlier(snapshot_frame):
-    out = snapshots.nearest_snapshot(snapshot_frame, "pm25", "2025-01-01T00:30:00").collect()
-    assert sorted((r.station_id, r.pm25) for r in out) == [("A", 10.0), ("B", 20.0)]
+    out = snapshots.nearest_snapshot(snapshot_frame, "pm25", "2025-06-03T09:00:00").collect()
+    assert sorted((r.station_id, r.pm25) for r in out) == [("Harbour", 12.0), ("Mill", 31.0), ("Park", 20.0)]
 
 
 def test_playback_frames_repeat_last_instant(snapshot_frame):
-    out = snapshots.playback_frames(snapshot_frame, "pm25", "2025-01-01T00:00:00", 3).collect()
+    out = snapshots.playback_frames(snapshot_frame, "pm25", "2025-06-03T08:00:00", 4).collect()
     chosen = sorted({(r.frame_no, utc_naive(r.timestamp.replace(tzinfo=dt.timezone.utc))) for r in out})
-    assert [c[0] for c in chosen] == [0, 1, 2]
+    assert [c[0] for c in chosen] == [0, 1, 2, 3]
     assert [c[1] for c in chosen] == [
-        utc_naive(ts("2025-01-01 00:00")),
-        utc_naive(ts("2025-01-01 01:00")),
-        utc_naive(ts("2025-01-01 01:00")),
+        utc_naive(ts("2025-06-03 08:00")),
+        utc_naive(ts("2025-06-03 08:00")),
+        utc_naive(ts("2025-06-03 10:00")),
+        utc_naive(ts("2025-06-03 10:00")),
     ]
-    assert len(out) == 6
+    assert len(out) == 12
 
 
 def test_kpi_summary_expected_values(metric_frame):
     row = kpis.kpi_summary(metric_frame, "pm25", {"pm25": 25}).collect()[0]
-    assert row.latest_mean == pytest.approx(55)
-    assert row.rolling_24h_mean == pytest.approx(35)
+    assert row.latest_mean == pytest.approx(49)
+    assert row.rolling_24h_mean == pytest.approx(194 / 6)
     assert row.exceed_hours == 4
-    assert row.station_spread == pytest.approx(10)
+    assert row.station_spread == pytest.approx(28)
 
 
 def test_kpi_summary_empty_or_absent(spark, metric_frame):
@@ -113,10 +120,9 @@ def test_exceedance_is_strict(spark):
 
 def test_correlation_expected_values(metric_frame):
     m = {(r.var_x, r.var_y): r.r for r in stats.correlation_matrix(metric_frame, ["pm25", "pm10", "temp", "humidity", "wind_speed"]).collect()}
-    assert m[("pm25", "pm10")] == pytest.approx(1.0)
-    assert m[("pm25", "temp")] == pytest.approx(1.0)
-    assert m[("pm25", "humidity")] == pytest.approx(-1.0)
-    assert m[("pm25", "wind_speed")] == pytest.approx(0.991240, abs=1e-6)
+    want = np.corrcoef([row[2:] for row in METRICS], rowvar=False)
+    names = ["pm25", "pm10", "temp", "humidity", "wind_speed"]
+    assert all(m[(x, y)] == pytest.approx(want[i, j]) for i, x in enumerate(names) for j, y in enumerate(names))
     assert all(m[(x, y)] == m[(y, x)] for x, y in m)
     assert len(m) == 25
 
@@ -145,15 +151,16 @@ def test_linear_fit_and_constant_x(spark):
 def test_fit_line_points_span_both_ends(metric_frame):
     pts = stats.fit_line(metric_frame, "temp", "pm25", 100).orderBy("point_no").collect()
     assert len(pts) == 100
-    assert pts[0].x == pytest.approx(1.0) and pts[-1].x == pytest.approx(6.0)
-    assert pts[-1].y_fit == pytest.approx(60.0)
+    slope, intercept = np.polyfit([row[4] for row in METRICS], [row[2] for row in METRICS], 1)
+    assert pts[0].x == pytest.approx(19.0) and pts[-1].x == pytest.approx(24.0)
+    assert pts[-1].y_fit == pytest.approx(24 * slope + intercept)
 
 
 def test_rankings(metric_frame, spark):
     latest = [(r.rank, r.station_id, r.pm25) for r in kpis.rank_stations_latest(metric_frame).orderBy("rank").collect()]
-    assert latest == [(1, "B", 60.0), (2, "A", 50.0)]
+    assert latest == [(1, "Dock", 63.0), (2, "Hill", 35.0)]
     period = [(r.station_id, r.pm25) for r in kpis.rank_stations_period(metric_frame).orderBy("rank").collect()]
-    assert period == [("B", 40.0), ("A", 30.0)]
+    assert period == [("Dock", 36.0), ("Hill", pytest.approx(86 / 3))]
     ties = spark.createDataFrame([(ts("2025-01-01 00:00"), "B", 5.0), (ts("2025-01-01 00:00"), "A", 5.0), (ts("2025-01-01 00:00"), "C", None)],
                                  "timestamp timestamp, station_id string, pm25 double")
     assert [r.station_id for r in kpis.rank_stations_period(ties).orderBy("rank").collect()] == ["A", "B", "C"]
@@ -210,7 +217,7 @@ def test_event_text_rounds_half_to_even(spark):
 
 def test_metric_frame_event(metric_frame):
     ev = [(str(r.day), r.event, r.description) for r in episodes.detect_events(metric_frame).collect()]
-    assert ev == [("2025-01-01", "heavy_pollution", "PM25 high day (35.0)")]
+    assert ev == [("2025-09-14", "heavy_pollution", "PM25 high day (32.3)")]
 
 
 def test_winsorize_exact_quantiles(spark):
@@ -266,10 +273,10 @@ def test_order_observations_positions(spark):
 
 def test_profile_and_lists(snapshot_frame, spark):
     p = selection.dataset_profile(snapshot_frame).collect()[0]
-    assert (p.row_count, p.station_count, str(p.first_day), str(p.last_day)) == (4, 2, "2025-01-01", "2025-01-01")
+    assert (p.row_count, p.station_count, str(p.first_day), str(p.last_day)) == (6, 3, "2025-06-03", "2025-06-03")
     empty = selection.dataset_profile(snapshot_frame.where("false")).collect()[0]
     assert (empty.row_count, empty.station_count, empty.first_ts) == (0, 0, None)
-    assert [(r.position, r.station_id) for r in selection.distinct_stations(snapshot_frame).collect()] == [(1, "A"), (2, "B")]
+    assert [(r.position, r.station_id) for r in selection.distinct_stations(snapshot_frame).collect()] == [(1, "Harbour"), (2, "Mill"), (3, "Park")]
 
 
 def test_map_points_floor(spark):
@@ -280,12 +287,10 @@ def test_map_points_floor(spark):
 
 def test_hotspot_spread(snapshot_frame):
     out = {r.timestamp: (r.min_value, r.max_value, r.spread) for r in snapshots.hotspot_spread(snapshot_frame).collect()}
-    assert sorted(out.values()) == [(10.0, 20.0, 10.0), (30.0, 40.0, 10.0)]
+    assert sorted(out.values()) == [(12.0, 31.0, 19.0), (17.0, 44.0, 27.0)]
 
 
 def test_exact_quantiles_match_numpy_with_repeats(spark):
-    import numpy as np
-
     rng = np.random.default_rng(3)
     a = np.round(rng.gamma(2.0, 20.0, 3000), 1)
     b = rng.integers(0, 5, 3000).astype(float)
@@ -313,8 +318,8 @@ def test_load_observations_checks_table_and_keys(spark, tmp_path):
 def test_station_table_filter_and_union_by_name(spark, snapshot_frame):
     from airpulse.sources.raw_rows import union_sources
 
-    stations = spark.createDataFrame([("B",)], "station_id string")
-    assert {r.station_id for r in selection.filter_stations(snapshot_frame, stations).collect()} == {"B"}
+    stations = spark.createDataFrame([("Mill",)], "station_id string")
+    assert {r.station_id for r in selection.filter_stations(snapshot_frame, stations).collect()} == {"Mill"}
     a = spark.createDataFrame([(1, "x")], "id int, a string")
     b = spark.createDataFrame([("y", 2)], "b string, id int")
     rows = sorted(map(tuple, union_sources([a, b, a]).select("id", "a", "b").collect()), key=str)
@@ -347,3 +352,15 @@ def test_episode_spans_merge_consecutive_heavy_days(spark):
                  for r in episodes.episode_spans(df, ["pm25"]).collect())
     assert got == want
     assert any(r[2] >= 3 for r in got)
+
+
+def test_long_station_history_gets_its_whole_grid(spark):
+    rows = [(ts("1990-01-01 00:00"), "A", 1.0), (ts("2024-01-01 00:00"), "A", 2.0)]
+    grid = timeseries.densify_hourly(spark.createDataFrame(rows, "timestamp timestamp, station_id string, pm25 double"), ["pm25"])
+    assert grid.count() == (rows[1][0] - rows[0][0]).total_seconds() // 3600 + 1
+
+
+def test_recent_days_end_with_the_last_whole_second(spark):
+    rows = [(ts("2025-01-01 12:00"), 1), (ts("2025-01-02 00:00"), 2), (ts("2025-01-03 23:59:59"), 3), (ts("2025-01-03 23:59:59.500000"), 4)]
+    df = spark.createDataFrame(rows, "timestamp timestamp, n int")
+    assert sorted(r.n for r in selection.filter_recent_days(df, 2).collect()) == [2, 3]

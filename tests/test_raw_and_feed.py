@@ -8,6 +8,7 @@ import json
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 from airpulse.operators import enrich, livefeed, timeseries
 from airpulse.plans import build
 from airpulse.sources import feed, raw_rows, weather
@@ -329,3 +330,40 @@ def test_stepwise_raw_cleaning(spark):
     typed = raw_rows.mask_negative_readings(raw_rows.coerce_measures(timed))
     row = typed.collect()[0]
     assert (row.pm25, row.temp_local, row.dewp_local, row.wind_speed_local) == (None, -5.0, -6.0, 2.0)
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from airpulse.functions.exprs import finite_number
+
+    text = ["5d", "5f", "0x1p3", "NaN", "Infinity", "1e999", "", " 4.5 ", "-.5", "1e3", "7."]
+    rows = spark.createDataFrame([(t,) for t in text], "t string").select(finite_number("t")).collect()
+    assert [r[0] for r in rows] == [None] * 7 + [4.5, -0.5, 1000.0, 7.0]
+
+
+def test_date_alone_is_midnight_utc(spark):
+    from airpulse.sources.feed import parse_instant
+
+    row = spark.createDataFrame([("2025-04-01",)], "t string").select(F.unix_seconds(parse_instant(F.col("t")))).first()
+    assert row[0] == 1743465600
+
+
+def test_station_csv_names_with_spaces_and_missing_key_columns(spark, tmp_path):
+    from airpulse.sources.raw_rows import read_station_csv
+
+    good, bad = tmp_path / "north gate.csv", tmp_path / "bad.csv"
+    good.write_text("No,year,month,day,hour,PM2.5,station\n1,2025,1,2,3,4.5,North\n")
+    bad.write_text("No,year,month,day,hour,PM2.5\n1,2025,1,2,3,4.5\n")
+    row = read_station_csv(spark, str(good)).first()
+    assert (row.station, row.pm2_5, row.source_file.replace("%20", " ")) == ("North", "4.5", "north gate.csv")
+    with pytest.raises(ValueError, match="bad.csv"):
+        read_station_csv(spark, [str(good), str(bad)])
+
+
+def test_damaged_stream_table_raises(spark, tmp_path):
+    from airpulse.streaming.sinks import read_appended
+
+    assert read_appended(spark, str(tmp_path / "none"), "a int").count() == 0
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "part-0.parquet").write_bytes(b"not a table at all")
+    with pytest.raises(Exception):
+        read_appended(spark, str(tmp_path / "t"), "a int").count()
