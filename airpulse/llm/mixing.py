@@ -77,8 +77,10 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domain: str, doc_id: str =
 
     prior = {r.d: r["count"] for r in texts.groupBy("d").count().collect()}
     domains = sorted(prior)
-    counted = texts.mapInArrow(split, "d string, word binary").groupBy("word").pivot("d", domains).count().na.fill(0) if domains else None
-    top = counted.orderBy(F.desc(sum((F.col(f"`{d}`") for d in domains), F.lit(0))), "word").limit(WORDS).collect() if domains else []
+    if not domains:  # one domain that holds everything
+        return DomainModel(["all"], np.zeros(1), {})
+    counted = texts.mapInArrow(split, "d string, word binary").groupBy("word").pivot("d", domains).count().na.fill(0)
+    top = counted.orderBy(F.desc(sum((F.col(f"`{d}`") for d in domains), F.lit(0))), "word").limit(WORDS).collect()
     return DomainModel(domains, np.array([prior[d] for d in domains], float), {bytes(r[0]): np.array(r[1:], float) for r in top})
 
 
@@ -115,6 +117,8 @@ def fit_steps(memberships: DataFrame, domains: list[str], targets: dict[str, flo
     if not now.sum():
         return []
     weight = np.array([targets.get(d, 0.0) for d in domains]) if targets else (now / now.sum()) ** power
+    if not weight[now > 0].sum():
+        return []
     weight = np.where(now > 0, weight, 0) / max(weight[now > 0].sum(), 1e-300)
     goal = weight * max((now / now.sum())[weight > 0] / weight[weight > 0], default=1.0) * now.sum()
     steps: list[np.ndarray] = []
@@ -137,7 +141,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, domain: str = "lang", targe
     ``rate`` is how often the mixture should hold the document on average, at least
     ``least`` (0 allows documents to go); ``copies`` is a whole number with that mean.  A
     null or empty text has no tokens and gets its rate from the domains' frequencies alone.
-    Without labels there are no domains and every rate is 1.
+    Without labels there is a single domain and every rate is 1.
     """
     model = learn_domains(docs, labels, domain, doc_id, text)
     marked, steps = _fitted(docs, model, targets, power, least, doc_id, text)
