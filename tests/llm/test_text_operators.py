@@ -77,6 +77,13 @@ def test_token_files_hold_the_tokenizers_ids(spark, monkeypatch):
         start += len(ids)
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens.TextEncoder, "REMEMBERED", 3)
+    encoder = tokens.TextEncoder(TOKENIZER)
+    for text in ("a b c d e", "a b x", "x e y", "b b z", "a b c d e"):
+        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_credentials(spark):
     shared, own = "Qz7" * 9, "Zk4" * 9
     texts = ["é token = 'abcd1234' and AKIA" + "B" * 12, "password:short secret=longenough1", "0" * 40 + " g", None, "", f"{own} x"] + [f"see {shared} ok"] * 5
