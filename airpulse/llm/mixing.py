@@ -28,6 +28,8 @@ WORDS = 20_000
 #: Words of one text depend on each other; together they weigh as much as this many independent ones.
 EVIDENCE = 30.0
 GRID = 50
+#: Grid cells that one task sums in a gradient step.
+TASK_CELLS = 100_000
 TOLERANCE = 1e-4
 MAX_STEPS = 100
 
@@ -102,16 +104,19 @@ def fit_steps(memberships: DataFrame, domains: list[str], targets: dict[str, flo
     """
     spark = memberships.sparkSession
     table = memberships.groupBy("cells").agg(F.sum("n_words").cast("double").alias("tokens")).checkpoint()
+    table = table.coalesce(table.count() // TASK_CELLS + 1)  # each step is a job of its own, so few tasks
+    names = [f"d{k}" for k in range(len(domains))]
 
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(domains))
             for batch in batches:
                 cells = np.array(batch.column(0).to_pylist(), float).reshape(-1, len(domains))
-                sums = (rates(cells, steps, least) * numbers(batch.column(1))) @ cells / GRID
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(domains)), pa.int32()), pa.array(sums)], names=["k", "tokens"])
+                sums += (rates(cells, steps, least) * numbers(batch.column(1))) @ cells / GRID
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in sums], names=names)
 
-        found = table.mapInArrow(run, "k int, tokens double").groupBy("k").agg(F.sum("tokens")).collect()
-        return np.array([dict(map(tuple, found)).get(k, 0.0) for k in range(len(domains))])
+        found = table.mapInArrow(run, ", ".join(f"{n} double" for n in names)).agg(*[F.sum(n) for n in names]).first()
+        return np.array([x or 0.0 for x in found])
 
     now = totals([])
     if not now.sum():
