@@ -127,10 +127,11 @@ def fit_steps(memberships: DataFrame, domains: list[str], targets: dict[str, flo
     weight = np.where(now > 0, weight, 0) / max(weight[now > 0].sum(), 1e-300)
     goal = weight * max((now / now.sum())[weight > 0] / weight[weight > 0], default=1.0) * now.sum()
     steps: list[np.ndarray] = []
-    have = now
-    while len(steps) < MAX_STEPS and np.abs(have - goal).max() > TOLERANCE * goal.sum():
+    have, before = now, np.zeros(len(domains))
+    # Where ``least`` keeps the targets out of reach, the nearest totals are found once they stand still.
+    while len(steps) < MAX_STEPS and min(np.abs(have - goal).max(), 5 * np.abs(have - before).max()) > TOLERANCE * goal.sum():
         steps.append((have - goal) / np.maximum(now, 1e-9))
-        have = totals(steps)
+        have, before = totals(steps), have
     return steps
 
 
