@@ -3,7 +3,8 @@
 Payloads are parsed with ``from_json`` against a declared schema in which the
 loosely typed fields are STRING: Spark then keeps a non-string value as its raw
 JSON text, so a reading time that is sometimes text and sometimes an object can be
-told apart and parsed a second time.  Results that cannot be used are not silently
+told apart and parsed a second time.  Fields that count only as text or only as a
+number are VARIANT, which keeps their JSON type.  Results that cannot be used are not silently
 lost: ``annotate_feed_results`` gives each its first broken rule, and the quarantine
 lists them.
 """
@@ -23,12 +24,12 @@ REASON_BAD_VALUE = "bad_value"
 MEASUREMENT_COLUMNS = ("payload_id", "result_no", "location_id", "fetched_at", "timestamp", "parameter", "value")
 
 _RESULTS_SCHEMA = (
-    "struct<results: array<struct<parameter: string, value: string, "
+    "struct<results: array<struct<parameter: variant, value: string, "
     "datetime: string, date: string, period: string>>>"
 )
 _TIME_OBJECT_SCHEMA = "struct<utc: string, local: string>"
 _LISTING_SCHEMA = (
-    "struct<results: array<struct<id: string, name: string, "
+    "struct<results: array<struct<id: variant, name: variant, "
     "coordinates: struct<latitude: double, longitude: double>>>>"
 )
 
@@ -37,6 +38,11 @@ def _is_json_container(text: Column) -> Column:
     return text.startswith("{") | text.startswith("[")
 
 
+def _of_type(value: Column, json_type: str, cast: str) -> Column:
+    """A VARIANT's value if it has the given JSON type, else NULL."""
+    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", cast))
+
+
 def _present(text: Column) -> Column:
     """Present, non-null and non-empty: not NULL, empty text, empty object or empty array."""
     return text.isNotNull() & ~F.trim(text).isin("", "{}", "[]")
@@ -52,16 +58,20 @@ def parse_instant(text: Column) -> Column:
 def feed_locations(payloads: DataFrame) -> DataFrame:
     """One row per listed location with a nonzero integer id.
 
-    Empty names become ``location_<id>``; coordinates may be NULL.  A payload that
+    Names that are empty or no text become ``location_<id>``; coordinates may be NULL.  A payload that
     is not valid JSON gives no rows.
     """
     entries = payloads.select(
         "payload_id", "fetched_at", F.explode(F.from_json("payload", _LISTING_SCHEMA)["results"]).alias("_e")
     )
-    id_text = F.col("_e.id")
-    loc_id = F.when(id_text.rlike(r"^-?\d+$"), id_text.try_cast("bigint"))
-    with_id = entries.select("payload_id", "fetched_at", loc_id.alias("location_id"), "_e")
-    name = F.col("_e.name")
+    with_id = entries.select(
+        "payload_id",
+        "fetched_at",
+        _of_type(F.col("_e.id"), "BIGINT", "bigint").alias("location_id"),
+        _of_type(F.col("_e.name"), "STRING", "string").alias("_name"),
+        "_e",
+    )
+    name = F.col("_name")
     return with_id.where(F.col("location_id").isNotNull() & (F.col("location_id") != 0)).select(
         "payload_id",
         "fetched_at",
@@ -105,7 +115,7 @@ def annotate_results(payloads: DataFrame) -> DataFrame:
         "location_id",
         "fetched_at",
         "result_no",
-        F.col("_r.parameter").alias("_p"),
+        _of_type(F.col("_r.parameter"), "STRING", "string").alias("_param"),
         F.col("_r.value").alias("_v"),
         raw_time.alias("_t"),
     )
@@ -116,14 +126,13 @@ def annotate_results(payloads: DataFrame) -> DataFrame:
     ).otherwise(F.col("_t"))
     text = F.when(~_is_json_container(text), text)
     finite = finite_number("_v")
-    param = F.when(~_is_json_container(F.col("_p")), F.col("_p"))
     parsed = picked.select(
         "payload_id",
         F.col("result_no").cast("int").alias("result_no"),
         "location_id",
         "fetched_at",
         parse_instant(text).alias("timestamp"),
-        param.alias("_param"),
+        "_param",
         F.col("_v").isNull().alias("_no_value"),
         finite.alias("value"),
     )

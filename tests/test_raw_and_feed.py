@@ -184,6 +184,18 @@ def test_feed_locations_names_ids_and_directory(spark):
     assert d == {7: ("location_7", 1.0, 2.0), 8: ("New name", 3.0, 4.0)}
 
 
+def test_feed_fields_keep_their_json_type(spark):
+    at = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    columns = "payload_id bigint, location_id bigint, fetched_at timestamp, payload string"
+    listing = json.dumps({"results": [{"id": 7, "name": 123}, {"id": "6", "name": "text id"}, {"id": 8.5, "name": "half"}, {"id": 9, "name": "123"}, {"id": True}]})
+    found = feed.feed_locations(spark.createDataFrame([(1, 0, at, listing)], columns)).collect()
+    assert {(r.location_id, r.station_name) for r in found} == {(7, "location_7"), (9, "123")}
+    results = [{"parameter": p, "value": 1, "datetime": "2025-01-01"} for p in (7, True, None, {"a": 1}, ["x"], "7", "{PM25")]
+    payloads = spark.createDataFrame([(1, 5, at, json.dumps({"results": results}))], columns)
+    assert {r.parameter for r in feed.feed_measurements(payloads).collect()} == {"7", "{pm25"}
+    assert {(r.result_no, r.reason) for r in feed.rejected_feed_readings(payloads).collect()} == {(i, "no_parameter") for i in range(5)}
+
+
 def test_feed_measurement_parsing_and_reasons(spark):
     results = [
         {"parameter": "PM25", "value": 10, "datetime": {"utc": "2025-01-01T00:00:00Z", "local": "2025-01-01T08:00:00+08:00"}},
