@@ -225,9 +225,10 @@ def station_daily_means(df: DataFrame, pollutant: str = "pm25", tz: str = config
     """Mean per station and local day; days inside a station's span without values are NULL."""
     day = local_day("timestamp", tz)
     daily = df.groupBy("station_id", day.alias("day")).agg(F.avg(nan_to_null(pollutant)).alias(pollutant))
-    span = daily.groupBy("station_id").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    days = span.select("station_id", F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    return days.join(daily, ["station_id", "day"], "left").select("station_id", "day", pollutant)
+    following = F.lead("day").over(Window.partitionBy("station_id").orderBy("day"))
+    until = daily.where(F.col("day").isNotNull()).withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col("day")))
+    filled = until.withColumn("_day", F.explode(F.sequence("day", "_until")))
+    return filled.select("station_id", F.col("_day").alias("day"), F.when(F.col("_day") == F.col("day"), F.col(pollutant)).alias(pollutant))
 
 
 def city_daily_means(df: DataFrame, pollutant: str = "pm25", tz: str = config.TIMEZONE) -> DataFrame:
