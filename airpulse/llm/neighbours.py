@@ -3,7 +3,8 @@
 A pseudo-rotation (three rounds of random signs and a fast Hadamard transform) turns each
 unit vector; its bucket in a table is the signed axis it lies nearest to.  A query looks into
 the buckets of its nearest few axes in every table, and all vectors found there are ranked by
-their exact distance.
+their exact distance.  Large tables join several axes into smaller buckets, as far as a few
+queries with known neighbours show that these are still found.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ TABLES = 10
 PROBES = 12
 #: Buckets hold about this many vectors: each further hash of a table divides them by the number of axes.
 BUCKET = 4096
+#: Joined hashes must find this share of the true neighbours of so many sampled queries.
+RECALL, SAMPLE = 0.98, 200
 #: A bucket with more vectors is ranked in parts of this size, one task each.
 PART = 8192
 
@@ -122,6 +125,27 @@ def _search(queries: DataFrame, index: DataFrame, k: int, hashes: int, probes: i
     return near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
 
 
+def _hashing(queries: DataFrame, index: DataFrame, k: int, hashes: int, probes: int) -> tuple[int, int]:
+    """Hashes to join in a table, ``hashes`` at most, and the probes with which they reach ``RECALL``.
+
+    A single hash has large buckets, of which ``probes`` cover a good part at any table size.
+    """
+    if hashes == 1:
+        return 1, probes
+    some = queries.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).checkpoint()
+    best = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    true = _search(some, index, k, 1, 0).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    pairs = true.join(some.toDF("query_id", "x"), "query_id").join(index.toDF("vec_id", "y"), "vec_id").select("x", "y").collect()
+    if pairs:
+        x, y = (np.array([p[c] for p in pairs]) for c in ("x", "y"))
+        for joined in range(hashes, 1, -1):
+            there = buckets(y, joined, 1)
+            for more in (probes, 4 * probes, 16 * probes):
+                if (buckets(x, joined, more) == there).any(axis=(1, 2)).mean() >= RECALL:
+                    return joined, more
+    return 1, probes
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, probes: int = PROBES, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` nearest of all other rows found, nearest first.
 
@@ -143,7 +167,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, probes: int = PRO
     queries, total = table.where("asks"), index.count()
     axes = 2 << max((common[0] if common else 2) - 1, 1).bit_length()
     hashes = max(1, math.ceil(math.log(max(total, 1) / BUCKET, axes) - 0.5)) if total else 1
-    found = _search(queries, index, k, hashes, probes).checkpoint()
+    found = _search(queries, index, k, *_hashing(queries, index, k, hashes, probes)).checkpoint()
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, max(total - 1, 0))).select(F.col("query_id").alias("id"))
     short = queries.join(enough, "id", "left_anti").checkpoint()
     if not short.isEmpty():

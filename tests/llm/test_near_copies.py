@@ -115,7 +115,9 @@ def test_repeated_lines_equal_brute_force(spark):
     }
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("bucket", [4096, 1])  # one and two hashes a table
+def test_nearest_vectors(spark, monkeypatch, bucket):
+    monkeypatch.setattr(neighbours, "BUCKET", bucket)
     rng = np.random.default_rng(0)
     x = rng.standard_normal((1500, 24))
     x[100:400] = x[7]  # many equal vectors
