@@ -2,7 +2,8 @@
 
 Fixed patterns find assigned passwords, access keys and hex strings.  Beside them, any long
 word of letters and digits is a candidate.  The corpus decides on those: a string that many
-owners or repositories hold is a copied example, one that stays with its owner looks live.
+owners hold, or many repositories of different owners, is a copied example; one that stays
+with its owner looks live.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ KINDS = {
     "owned": (r"[A-Za-z0-9+/_-]{20,}", 0, 20),
 }
 BASE = ("assign", "access", "hex")
-#: A string is a copied example from this many distinct owners or repositories on.
+#: A string is a copied example from this many distinct owners on, or repositories if they have several owners.
 OWNERS = 3
 REPOSITORIES = 10
 
@@ -57,18 +58,20 @@ def _listed(found: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(found), lambda s: F.concat_ws(":", names[s["rank"]], s["start"], s["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", repository: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_owned, n_copied.
 
     ``spans`` lists the matches of the fixed patterns, then as kind ``owned`` the candidates
     that stay with their owner and overlap no fixed match.  ``n_copied`` counts the fixed
     matches whose secret is a widely copied example; they stay listed.  Distinct owners and
     repositories are counted over all rows; a repository belongs to its owner, and null ones
-    count as one each.  A null text is an empty one and has no spans.
+    count as one each.  Without a ``repository`` column the owners alone decide.  A null text
+    is an empty one and has no spans.
     """
     checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
-    table = docs.select(F.col(doc_id).alias("doc_id"), F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository"), body.alias("body"))
+    project = F.col(repository) if repository else F.lit(None)
+    table = docs.select(F.col(doc_id).alias("doc_id"), F.col(owner).cast("string").alias("owner"), project.cast("string").alias("repository"), body.alias("body"))
     base = F.concat(*[spans(F.col("body"), k) for k in BASE])
     table = table.select("doc_id", "owner", "repository", F.monotonically_increasing_id().alias("row"), base.alias("base"), spans(F.col("body"), "owned").alias("more"))
     apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
@@ -77,7 +80,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     each = table.select("row", "owner", "repository", F.explode(F.concat("base", "more")).alias("span")).withColumn("hash", F.col("span.hash"))
     homes = each.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     wide = homes.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    wide = wide.where((F.col("owners") >= OWNERS) | (F.col("repositories") >= REPOSITORIES)).select("hash", F.lit(True).alias("copied"))
+    wide = wide.where((F.col("owners") >= OWNERS) | (F.col("owners") > 1) & (F.col("repositories") >= REPOSITORIES)).select("hash", F.lit(True).alias("copied"))
     copied = each.join(wide, "hash").groupBy("row").agg(F.collect_set("hash").alias("copied"))
     out = table.join(copied, "row", "left").withColumn("copied", F.coalesce("copied", F.array().cast("array<bigint>")))
     owned = F.filter("more", lambda m: ~F.array_contains(F.col("copied"), m["hash"]))

@@ -94,6 +94,16 @@ def test_credentials(spark):
     assert credentials.scan_secrets(table(spark, texts).limit(0)).count() == 0
 
 
+def test_only_strings_of_several_owners_are_copied_examples(spark):
+    inside, between = "Hx5" * 9, "Jw8" * 9  # made up
+    rows = [(i, f"{inside} password={inside[:12]}", "one", f"r{i}") for i in range(12)] + [(20 + i, between, f"o{i % 2}", f"r{i}") for i in range(12)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string, project string")
+    by_owner = credentials.scan_secrets(df).collect()
+    assert all((r.n_owned, r.n_copied) == (1, 0) for r in by_owner) and len(by_owner) == 24
+    by_both = credentials.scan_secrets(df, repository="project").collect()
+    assert all((r.n_owned, r.n_copied) == (int(r.doc_id < 20), 0) for r in by_both)
+
+
 def test_word_scores_and_model_probabilities(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["The", "the", "a", "é", f"w{i}"], k=rng.randint(1, 150))) for i in range(60)] + [None, ""]
