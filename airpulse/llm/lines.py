@@ -19,10 +19,13 @@ from airpulse.functions.ordering import checkpoint_dir
 from airpulse.llm.common import body
 from airpulse.llm.components import connected_components
 
-SHINGLE = 8  # characters, a power of two
+#: Characters, a power of two.  One changed character breaks as many shingles, so short ones also link short lines.
+SHINGLE = 4
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 5
 BINS = BANDS * ROWS
+#: Slots in which a line's distinct shingles are counted, a power of two.
+SLOTS = 32
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,6 +69,21 @@ def bands(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def tally(text: str) -> bytes:
+    """Distinct shingles by slot of their hash, a byte each; nothing where a count needs more."""
+    counts = np.bincount((np.unique(shingles(text)) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def may_be_similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """False where the tallies alone rule out ``SIMILARITY``: two lines share at most the smaller count of each slot."""
+    keep = np.array([not x or not y for x, y in zip(a, b)], bool)
+    p, q = (np.frombuffer(b"".join(t for t, k in zip(x, keep) if not k), np.uint8).reshape(-1, SLOTS) for x in (a, b))
+    both = np.minimum(p, q).sum(1, dtype=np.int64)
+    keep[~keep] = both >= SIMILARITY * (p.sum(1, dtype=np.int64) + q.sum(1, dtype=np.int64) - both)
+    return keep
+
+
 def _hash(line: str) -> int:
     return xxhash.xxh64_intdigest(line) - (1 << 63)
 
@@ -96,7 +114,7 @@ def _occurrences(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
-    """(line, content) of the wanted lines, once each."""
+    """(line, content, tally) of the wanted lines, once each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -104,8 +122,14 @@ def _texts(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
                 lines = {x for t in batch.column(0).to_pylist() for x in map(normalized, t.decode(errors="replace").split("\n")) if x}
                 yield pa.RecordBatch.from_arrays([pa.array([_hash(x) for x in lines], pa.int64()), pa.array(list(lines), pa.string())], names=["line", "content"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tallies = pa.array([tally(x) for x in batch.column(1).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, tallies], names=["line", "content", "tally"])
+
     lines = docs.select(body(text).alias("body")).mapInArrow(run, "line bigint, content string")
-    return lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
+    once = lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
+    return once.mapInArrow(count, "line bigint, content string, tally binary")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -122,8 +146,16 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 good.append(both >= SIMILARITY * (len(p) + len(q) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    with_a = pairs.join(texts.toDF("a", "text_a"), "a")
-    return with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(batch.column(2).to_pylist(), batch.column(3).to_pylist())))
+
+    # Most pairs of a band are ruled out by their tallies, so few texts have to move.
+    tallies, contents = texts.select("line", "tally"), texts.select("line", "content")
+    counted = pairs.join(tallies.toDF("a", "tally_a"), "a").join(tallies.toDF("b", "tally_b"), "b")
+    pairs = counted.select("a", "b", "tally_a", "tally_b").mapInArrow(possible, "a bigint, b bigint")
+    with_a = pairs.join(contents.toDF("a", "text_a"), "a")
+    return with_a.join(contents.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
 
 def line_components(occurrences: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:

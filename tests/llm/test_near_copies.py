@@ -97,7 +97,7 @@ def test_repeated_lines_equal_brute_force(spark):
     docs = [(i, "\n".join(rng.choices(pool + ["", "short"], k=6)), 0, "", 0) for i in range(30)] + [(30, None, 0, "", 0)]
     df = spark.createDataFrame(docs, SCHEMA)
     distinct = sorted({lines.normalized(x) for d in docs for x in (d[1] or "").split("\n")} - {""})
-    sets = [{x.ljust(8, "\0")[i : i + 8] for i in range(max(len(x) - 7, 1))} for x in distinct]
+    sets = [{x.ljust(4, "\0")[i : i + 4] for i in range(max(len(x) - 3, 1))} for x in distinct]
     root = groups(list(range(len(distinct))), lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
     seen, want = set(), {}
     for i, text, *_ in docs:
@@ -115,6 +115,25 @@ def test_repeated_lines_equal_brute_force(spark):
     }
 
 
+def test_short_lines_with_one_changed_character_are_linked(spark):
+    rng = random.Random(5)
+    made_up = ["".join(rng.choices("abcdefghijklmnop", k=n)) for n in range(40, 79)]
+    edited = [x[: len(x) // 2] + "#" + x[len(x) // 2 + 1 :] for x in made_up]
+    df = spark.createDataFrame([(0, "\n".join(made_up), 0, "", 0), (1, "\n".join(edited), 0, "", 0)], SCHEMA)
+    assert {r.doc_id: r.removed for r in lines.repeated_lines(df).collect()} == {0: [], 1: list(range(len(edited)))}
+
+
+def test_tallies_rule_out_no_similar_lines():
+    rng, pairs = random.Random(6), []
+    for n in [*range(1, 200), 30_000]:
+        x = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+        pairs += [(x, x[: n - k] + "#" * k) for k in (0, 1, n // 20, n // 10, n // 2)]
+    sets = [[set(lines.shingles(t).tolist()) for t in pair] for pair in pairs]
+    similar = np.array([len(p & q) >= 0.8 * len(p | q) for p, q in sets])
+    possible = lines.may_be_similar(*([lines.tally(t) for t in side] for side in zip(*pairs)))
+    assert possible[similar].all() and not possible.all()
+
+
 @pytest.mark.parametrize("bucket", [4096, 1])  # one and two hashes a table
 def test_nearest_vectors(spark, monkeypatch, bucket):
     monkeypatch.setattr(neighbours, "BUCKET", bucket)
