@@ -27,8 +27,9 @@ THRESHOLD = 0.7
 
 
 def symbols(text: bytes) -> np.ndarray:
-    """Bytes, plus 256 where the word before has the same byte at the same place."""
-    data = np.frombuffer(text + b" " * max(WIDTH - len(text), 0), np.uint8)
+    """Bytes, plus 256 where the word before has the same byte at the same place; blanks fill the last filter step."""
+    short = WIDTH - len(text)
+    data = np.frombuffer(text + b" " * max(short, short % STRIDE), np.uint8)
     starts = np.concatenate([[0], np.flatnonzero(data == 32) + 1, [len(data)]])
     lengths = np.diff(starts)
     back = np.repeat(np.concatenate([[0], lengths[:-1]]), lengths)

@@ -162,6 +162,13 @@ def test_quality_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in got.values()) and len(got) == 242
 
 
+def test_filters_read_the_last_bytes():
+    network = quality.ByteNetwork()
+    for n in range(1, 30):
+        x, y = (network._windows(b"a" * (n - 1) + last) for last in (b"x", b"y"))
+        assert not np.array_equal(x, y)
+
+
 def test_mixing_meets_its_targets(spark):
     rng, pools = random.Random(9), {"en": ["the", "of", "and"], "de": ["der", "und", "von"]}
     lang = ["de" if i % 5 == 0 else "en" for i in range(400)]
