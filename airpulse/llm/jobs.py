@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpulse.llm import contamination, credentials, language_model, lines, mixing, neighbours, quality, simhash, tokens, toxicity
+from airpulse.llm import collocations, contamination, credentials, divergence, language_model, lines, mixing, neighbours, quality, rules, simhash, tokens, toxicity
 from airpulse.llm.common import held_out, read_table
 
 
@@ -70,3 +70,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     network = quality.learn(docs, labels, ~held_out("doc_id", 4, 2))
     return quality.quality(docs, network).select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether learned quality rules keep it."""
+    return rules.quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
