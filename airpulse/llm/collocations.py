@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from airpulse.functions.ordering import checkpoint_dir
 from airpulse.llm import pointers
 from airpulse.llm.common import body
+from airpulse.llm.pointers import mixed
 
 #: Phrases end at these characters, words at blanks too.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -37,29 +38,12 @@ SCALE = 2_000_000
 TOP = 2000
 #: Bits of the filters that tell tasks which pairs to grow.  Pairs that share a bit cost work, never results.
 FILTER = 1 << 26
-MIX = np.uint64(0x9E3779B97F4A7C15)
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ h >> np.uint64(32)) * MIX
-    return h ^ h >> np.uint64(29)
-
-
-def _hashes(texts: pointers.Texts, starts: np.ndarray, lengths: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """A hash of each word and its language's seed, never zero."""
-    h = seeds + lengths.astype(np.uint64)
-    left, depth = np.arange(len(starts)), 0
-    while len(left):
-        h[left] = _mixed(h[left] ^ texts.key(starts[left], lengths[left], depth)) + np.uint64(depth)
-        depth += 1
-        left = left[lengths[left] > 8 * depth]
-    return h | np.uint64(1)
-
-
 def _places(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
     """Bit of each pair of word hashes in a filter of so many bits, a power of two."""
-    return (_mixed(first * np.uint64(3) ^ second) & np.uint64(size - 1)).astype(np.int64)
+    return (mixed(first * np.uint64(3) ^ second) & np.uint64(size - 1)).astype(np.int64)
 
 
 def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -70,7 +54,7 @@ def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First place and number of each distinct row of the hash columns."""
     joined = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        joined = _mixed(joined + column)
+        joined = mixed(joined + column)
     _, first, counts = np.unique(joined, return_index=True, return_counts=True)
     return first, counts
 
@@ -88,7 +72,7 @@ def _read(batches: Iterator[pa.RecordBatch], size: int):
         follow = last[np.searchsorted(last, np.arange(len(piece)))] - np.arange(len(piece)) + 1
         lang = langs.indices.to_numpy()[row]
         seeds = np.array([xxhash.xxh64_intdigest(x) for x in langs.dictionary.to_pylist()], np.uint64)
-        yield _hashes(texts, starts, lengths, seeds[lang]), follow, (texts, starts, lengths, lang, langs.dictionary)
+        yield texts.hashes(starts, lengths, seeds[lang]), follow, (texts, starts, lengths, lang, langs.dictionary)
 
 
 def _rows(words: list[np.ndarray], n: np.ndarray, lang=None, word=None) -> pa.RecordBatch:

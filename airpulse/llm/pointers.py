@@ -12,18 +12,24 @@ import pyarrow.compute as pc
 SLICE = 1 << 24
 #: Every byte, with A to Z in lower case.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ h >> np.uint64(32)) * MIX
+    return h ^ h >> np.uint64(29)
 
 
 class Texts:
-    """The rows of a batch slice: lower-cased bytes (A to Z only) and each row's place in them."""
+    """The rows of a batch slice: their bytes, A to Z in lower case unless ``exact``, and each row's place in them."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, exact: bool = False):
         column = column.cast(pa.large_binary())
         bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
         self.size = len(data)
         self.bytes = np.zeros(len(data) + 8, np.uint8)  # a key may be read at the last byte
-        self.bytes[:-8] = LOWER[data]
+        self.bytes[:-8] = data if exact else LOWER[data]
         self.bounds = bounds - bounds[0]
         self.keys = np.ndarray((len(data) + 1,), ">u8", self.bytes, strides=(1,))
 
@@ -45,6 +51,16 @@ class Texts:
         full = self.keys[at].astype(np.uint64)
         return np.where(left == 0, np.uint64(0), full >> np.minimum(gone, np.uint64(63)) << np.minimum(gone, np.uint64(63)))
 
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray, seeds: np.ndarray | int = 0) -> np.ndarray:
+        """A 64-bit hash of each word and its seed, never zero."""
+        h = lengths.astype(np.uint64) + np.uint64(seeds)
+        left, depth = np.arange(len(starts)), 0
+        while len(left):
+            h[left] = mixed(h[left] ^ self.key(starts[left], lengths[left], depth)) + np.uint64(depth)
+            depth += 1
+            left = left[lengths[left] > 8 * depth]
+        return h | np.uint64(1)
+
     def texts(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The words as an Arrow string column; broken UTF-8 cannot occur, since words end at ASCII bytes."""
         ends = np.cumsum(lengths)
@@ -53,7 +69,7 @@ class Texts:
         return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(self.bytes[at])])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int, size: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def cut(batches: Iterator[pa.RecordBatch], text: int, size: int) -> Iterator[pa.RecordBatch]:
     """Batches cut so that a piece holds about ``size`` bytes of the text column, which is given by its place."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -61,11 +77,16 @@ def slices(batches: Iterator[pa.RecordBatch], text: int, size: int) -> Iterator[
         while first < batch.num_rows:
             held = sizes[first - 1] if first else 0
             last = max(int(np.searchsorted(sizes, held + size, side="right")), first + 1)
-            piece = batch.slice(first, last - first)
-            yield piece, Texts(piece.column(text))
+            yield batch.slice(first, last - first)
             first = last
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: int, size: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """The pieces of ``cut``, each with its texts."""
+    for piece in cut(batches, text, size):
+        yield piece, Texts(piece.column(text))
+
+
 def sorted_words(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Multikey quicksort of word pointers: their order, and true where a word differs from the one before.
 

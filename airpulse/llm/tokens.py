@@ -21,12 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from airpulse.functions.ordering import checkpoint_dir
+from airpulse.llm.common import body
+from airpulse.llm.pointers import SLICE, Texts, cut
 
 MAGIC = b"RANS"
 HEAD = struct.Struct("<4sIIIIIII")  # magic, tokens, symbols, blocks, steps, table bytes, words, checksum of what precedes the words
@@ -124,13 +128,20 @@ def decode(payload: bytes, first: int = 0, last: int | None = None) -> np.ndarra
 class TextEncoder:
     """Ids of whole texts by a tokenizer file, with each distinct word encoded once.
 
-    A byte-level tokenizer cuts text before every single space that a non-space follows, so
-    the pieces between can be encoded apart and remembered.  Other tokenizers get the texts
-    as they are.  Memory is bounded: the words seen longest ago are forgotten.
+    A byte-level tokenizer cuts text before every blank or line end that something else
+    follows, and after every run of letters, so the pieces between can be encoded apart.  The pieces of many texts are told
+    apart at once by 64-bit hashes; only distinct ones go through the tokenizer, and those that
+    come up again are remembered.  Other tokenizers get the texts as they are.
     """
 
-    REMEMBERED = 400_000
-    UNSAFE = re.compile(r" (?=\s|$)")
+    #: Pieces remembered, at most.
+    REMEMBERED = 200_000
+    BLANK = np.array([b in b" \t\n\x0b\x0c\r" for b in range(256)])
+    #: Other characters that count as blanks; texts that hold one are encoded whole.
+    RARE_BLANK = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+    LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 for b in range(256)])
+    #: Second bytes of the letters from U+00C0 to U+00FF.
+    ACCENTED = np.array([128 <= b < 192 and b not in (0x97, 0xB7) for b in range(256)])
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -139,66 +150,91 @@ class TextEncoder:
         plain = str(self.tokenizer.pre_tokenizer).replace(" ", "")
         self.by_word = self.tokenizer.normalizer is None and plain.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in plain
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
+        self.known: dict[int, bytes] = {}
+        if self.by_word:
+            # Words of Latin letters need no pattern to be told apart: the model alone encodes
+            # them, each behind the sign of its blank (space or line end).
+            self.latin = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, 0x250)}
+            names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+            self.alone = {}
+            for blank in " \n":
+                ((sign, _),) = self.tokenizer.pre_tokenizer.pre_tokenize_str(blank)
+                words = Tokenizer(self.tokenizer.model)
+                words.pre_tokenizer = Split(sign, "merged_with_next")
+                if blank == " " or not any(n.startswith(sign) and n.strip(sign) for n in names):
+                    self.alone[blank] = (words, sign, np.array([n.startswith(sign) for n in names]))
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces, each with a space before it."""
-        rest = []
-        for piece in pieces:
-            if (known := self.old.get(piece)) is not None:
-                self.new[piece] = known
-            else:
-                rest.append(piece)
-        whole = [p for p in rest if " " not in p]
-        for i in range(0, len(whole), 2000):
-            some = whole[i : i + 2000]
-            (ids,) = self._plain([" " + " ".join(some)])
-            cuts = np.flatnonzero(self.opens[np.frombuffer(ids, self.kind)]) * self.kind.itemsize
-            if len(cuts) == len(some):
-                cuts = [*cuts.tolist(), len(ids)]
-                self.new.update(zip(some, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
-            else:
-                self.new.update(zip(some, self._plain([" " + p for p in some])))
-        spaced = [p for p in rest if " " in p]
-        self.new.update(zip(spaced, self._plain([" " + p for p in spaced])))
-
-    def _pieces(self, text: str) -> list[str]:
-        if not self.UNSAFE.search(text):
-            return text.split(" ")
-        pieces: list[str] = []
-        for part in text.split(" "):
-            if pieces and (not part or part[0].isspace()):
-                pieces[-1] += " " + part
-            else:
-                pieces.append(part)
-        return pieces
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.by_word:
-            return [np.frombuffer(x, self.kind) for x in self._plain(texts)]
-        odd = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        cut = [self._pieces(t) for t in texts]
-        heads = self._plain([c[0] for c in cut])
-        if len(self.new) > self.REMEMBERED:
-            self.old, self.new = self.new, {}
-        if unknown := set().union(*[c[1:] for c in cut]).difference(self.new):
-            self._learn(unknown)
-        out = [b"".join([head, *map(self.new.__getitem__, c[1:])]) for head, c in zip(heads, cut)]
-        for i, ids in zip(odd, self._plain([texts[i] for i in odd])):
+    def _learn(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces."""
+        out: list[bytes | None] = [None] * len(pieces)
+        for blank, (words, sign, opens) in self.alone.items():
+            simple = [i for i, p in enumerate(pieces) if p[0] == blank and (w := p[1:]).isalpha() and (w.isascii() or max(w) < "\u0250")]
+            if not simple:
+                continue
+            joined = sign + sign.join([w if (w := pieces[i][1:]).isascii() else w.translate(self.latin) for i in simple])
+            found = np.array(words.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.kind)
+            cuts = [*(np.flatnonzero(opens[found]) * self.kind.itemsize).tolist(), found.nbytes]
+            found = found.tobytes()
+            for i, a, b in zip(simple, cuts, cuts[1:], strict=False):
+                out[i] = found[a:b]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self._plain([pieces[i] for i in rest])):
             out[i] = ids
-        return [np.frombuffer(x, self.kind) for x in out]
+        return out
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text of an Arrow column of UTF-8 bytes without nulls."""
+        if not self.by_word:
+            return [np.frombuffer(x, self.kind) for x in self._plain(texts.cast(pa.string()).to_pylist())]
+        held = Texts(texts, exact=True)
+        blank, letter = self.BLANK[held.bytes[: held.size]], self.LETTER[held.bytes[: held.size]]
+        last = letter.copy()  # bytes that end a letter
+        last[1:] |= (held.bytes[: held.size - 1] == 0xC3) & self.ACCENTED[held.bytes[1 : held.size]] if held.size else False
+        new_piece = np.zeros(held.size + 1, bool)
+        new_piece[:-2] = blank[:-1] & ~blank[1:]
+        new_piece[held.bounds[1:] - 1] = False  # nothing follows the last character of a text
+        new_piece[1:-1] |= last[:-1] & ~letter[1:] & (held.bytes[1 : held.size] < 128)  # a word ends at a mark or digit
+        new_piece[held.bounds] = True
+        starts = np.flatnonzero(new_piece[:-1])
+        lengths = np.diff(np.append(starts, held.size))
+        hashes, first, piece = np.unique(held.hashes(starts, lengths), return_index=True, return_inverse=True)
+        hashes = hashes.tolist()
+        ids = list(map(self.known.get, hashes))
+        new = [i for i, x in enumerate(ids) if x is None]
+        names = held.texts(starts[first[new]], lengths[first[new]]).to_pylist()
+        for i, x in zip(new, self._learn(names)):
+            ids[i] = x
+        rare = np.zeros(len(ids), bool)
+        rare[[i for i, name in zip(new, names) if self.RARE_BLANK.search(name)]] = True
+        keep = (np.bincount(piece, minlength=len(ids)) > 1) & ~rare
+        if len(self.known) > self.REMEMBERED:
+            self.known = {}
+        self.known.update([(hashes[i], ids[i]) for i in new if keep[i]])
+
+        sizes = np.array(list(map(len, ids)), np.int64) // self.kind.itemsize
+        place = np.concatenate([[0], np.cumsum(sizes)])
+        each = sizes[piece]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        flat = np.frombuffer(b"".join(ids), self.kind)[np.repeat(place[piece] - ends[:-1], each) + np.arange(ends[-1])]
+        bounds = ends[np.searchsorted(starts, held.bounds)]
+        out = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
+
+        odd = set((np.searchsorted(held.bounds, starts[rare[piece]], side="right") - 1).tolist())
+        odd |= {i for s in self.special for i in np.flatnonzero(pc.match_substring(texts, s)).tolist()}
+        odd = sorted(odd)
+        for i, x in zip(odd, self._plain([texts[i].as_py().decode() for i in odd])):
+            out[i] = np.frombuffer(x, self.kind)
+        return out
 
 
 _encoders: dict[str, TextEncoder] = {}
 
 
 def _encoder(path: str) -> TextEncoder:
-    """One encoder for each Python worker, so that later tasks find the words of earlier ones."""
+    """One encoder for each Python worker, so that later tasks find the common words of earlier ones."""
     if path not in _encoders:
         _encoders[path] = TextEncoder(path)
     return _encoders[path]
@@ -228,9 +264,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_
         kind = None
         for batch in batches:
             kind = batch.schema.field(0).type
-            for i in range(0, batch.num_rows, 500):
-                some = batch.slice(i, 500)
-                for name, tokens in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+            for some in cut([batch], 1, SLICE):
+                for name, tokens in zip(some.column(0).to_pylist(), encoder.encode(some.column(1))):
                     names.append(name)
                     sizes.append(len(tokens) + 1)
                     ids += [tokens, np.array([END], encoder.kind)]
@@ -243,7 +278,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_
             yield segment()
 
     of = docs.schema[doc_id].dataType.simpleString()
-    ordered = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.col(doc_id).alias("doc_id"), body(text).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     schema = f"part int, seq bigint, before bigint, tokens bigint, doc_ids array<{of}>, doc_tokens array<bigint>, payload binary"
     ordered.mapInArrow(run, schema).write.parquet(path)
 

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -81,7 +82,15 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(tokens.TextEncoder, "REMEMBERED", 3)
     encoder = tokens.TextEncoder(TOKENIZER)
     for text in ("a b c d e", "a b x", "x e y", "b b z", "a b c d e"):
-        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text.encode()]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_encoder_equals_the_library_on_odd_texts():
+    texts = ["", " ", "a  b", "a \u00a0b", "a  \u00a0b", "a\n\nb \n c\r\nd  ", "it's 'start' (it's)", "É'll we're, ok... <|endoftext|> x", "½x ×y ÷z é, —, à1b2", "中文 word中 ɐɑ ß- -ß", " lead", "\tx\x1cy", "Ġx ĊĊ", "a " * 5000]
+    encoder = tokens.TextEncoder(TOKENIZER)
+    for _ in range(2):  # the second time with remembered words
+        got = [x.tolist() for x in encoder.encode(pa.array([t.encode() for t in texts]))]
+        assert got == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_credentials(spark):
