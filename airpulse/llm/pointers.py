@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer single text is handled alone.
-SLICE = 1 << 24
+SLICE = 1 << 22
 #: Every byte, with A to Z in lower case.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -135,7 +135,7 @@ class TextEncoder:
     """
 
     #: Pieces remembered, at most.
-    REMEMBERED = 200_000
+    REMEMBERED = 100_000
     BLANK = np.array([b in b" \t\n\x0b\x0c\r" for b in range(256)])
     #: Other characters that count as blanks; texts that hold one are encoded whole.
     RARE_BLANK = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
