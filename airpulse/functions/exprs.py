@@ -40,15 +40,15 @@ def nan_columns_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-#: A decimal number; a cast alone would also take "5d" or "0x1p3".
-DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+#: Letters in texts that a cast takes for numbers too: "5d", "5f", "0x1p3", "NaN", "Infinity".
+NO_DECIMAL = "[dfxnDFXN]"
 
 
 def finite_number(text: str | Column) -> Column:
     """Text (or a number) as a DOUBLE when it reads as a finite decimal number, else NULL."""
     text = col_of(text).cast("string")
-    d = F.when(text.rlike(DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(d) != F.lit(float("inf")), d)
+    d = text.try_cast("double")
+    return F.when((F.abs(d) != F.lit(float("inf"))) & ~text.rlike(NO_DECIMAL), d)
 
 
 def whole_number(text: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airpulse import config
 from airpulse.functions.ordering import checkpoint_dir
-from airpulse.operators import enrich, episodes, kpis, livefeed, quality, selection, snapshots, stats, timeseries
+from airpulse.operators import agreement, enrich, episodes, kpis, livefeed, outlook, quality, selection, snapshots, stats, timeseries
 from airpulse.plans import build as build_plan
 from airpulse.plans import dashboard
 from airpulse.sources import feed, raw_rows, weather
@@ -39,6 +39,12 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_rows.clean_raw_readings(_raw(spark, data_dir), TZ)
 
 
+def _quarantined(spark: SparkSession, name: str, rejected: DataFrame) -> DataFrame:
+    path = build_plan.scratch_path(spark, name)
+    build_plan.write_quarantine(rejected, path)
+    return spark.read.parquet(path)
+
+
 # ---- raw station rows -> observations -------------------------------------------------
 
 
@@ -47,7 +53,8 @@ def clean_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_rows.rejected_raw_rows(_raw(spark, data_dir), TZ)
+    """The raw lines that cannot be used, as written to and read from a quarantine table."""
+    return _quarantined(spark, "raw-quarantine", raw_rows.rejected_raw_rows(_raw(spark, data_dir), TZ))
 
 
 def duplicate_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,6 +281,22 @@ def correlation_recent_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.correlation_recent_matrix(_obs(spark, data_dir), TZ)
 
 
+def air_quality_index_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.air_quality_index_days(_obs(spark, data_dir), TZ)
+
+
+def station_ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.station_ranking_changes(_obs(spark, data_dir), "pm25", TZ)
+
+
+def weather_adjusted_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.weather_adjusted_daily_means(_obs(spark, data_dir), "pm25", TZ)
+
+
+def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.forecast_next_day(_obs(spark, data_dir), "pm25", TZ)
+
+
 # ---- live feed ------------------------------------------------------------------------
 
 
@@ -290,7 +313,8 @@ def feed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.rejected_feed_readings(read_table(spark, data_dir, "feed_measurement_payloads"))
+    """The feed results that cannot be used, as written to and read from a quarantine table."""
+    return _quarantined(spark, "feed-quarantine", feed.rejected_feed_readings(read_table(spark, data_dir, "feed_measurement_payloads")))
 
 
 def feed_measurements_located(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +359,10 @@ def hourly_coverage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return livefeed.hourly_coverage_windows(pivot_feed_measurements(spark, data_dir), 24, config.MIN_COVERAGE)
 
 
+def feed_station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.feed_station_agreement(feed_measurements(spark, data_dir), feed_location_directory(spark, data_dir), _obs(spark, data_dir))
+
+
 # ---- data quality ---------------------------------------------------------------------
 
 

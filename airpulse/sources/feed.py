@@ -48,11 +48,27 @@ def _present(text: Column) -> Column:
     return text.isNotNull() & ~F.trim(text).isin("", "{}", "[]")
 
 
+#: ISO text: a date, and after it perhaps a time, its seconds and an offset.
+_ISO = r"(?i)^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[t ](\d{1,2}:\d{2})(:\d{2}(?:\.\d+)?)?)?\s*(z|[+-]\d{2}(?::?\d{2})?)?\s*$"
+
+
 def parse_instant(text: Column) -> Column:
-    """An instant from ISO text: with Z or an offset that instant, without one UTC; a date alone is its midnight."""
-    text = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(text, F.lit("T00:00:00"))).otherwise(text)
-    has_offset = text.rlike(r"(?i)\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(z|[+-]\d{2}(:?\d{2})?)$")
-    return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    """An instant from ISO text: with Z or an offset that instant, without one UTC; a date alone is its midnight.
+
+    Seconds may be missing, the date may not.
+    """
+    part = lambda i, default: F.coalesce(F.nullif(F.regexp_extract(text, _ISO, i), F.lit("")), F.lit(default))
+    whole = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    return F.when(text.rlike(_ISO), whole.try_cast("timestamp"))
+
+
+def valid_json(payload: str) -> Column:
+    """The payload if the whole text is one JSON value, else NULL.
+
+    Spark's parsers stop after the first value; inside brackets they have to read on.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    return F.when(wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "string").isNull(), F.col(payload))
 
 
 def feed_locations(payloads: DataFrame) -> DataFrame:
@@ -62,7 +78,7 @@ def feed_locations(payloads: DataFrame) -> DataFrame:
     is not valid JSON gives no rows.
     """
     entries = payloads.select(
-        "payload_id", "fetched_at", F.explode(F.from_json("payload", _LISTING_SCHEMA)["results"]).alias("_e")
+        "payload_id", "fetched_at", F.explode(F.from_json(valid_json("payload"), _LISTING_SCHEMA)["results"]).alias("_e")
     )
     with_id = entries.select(
         "payload_id",
@@ -106,7 +122,7 @@ def annotate_results(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "location_id",
         "fetched_at",
-        F.posexplode(F.from_json("payload", _RESULTS_SCHEMA)["results"]).alias("result_no", "_r"),
+        F.posexplode(F.from_json(valid_json("payload"), _RESULTS_SCHEMA)["results"]).alias("result_no", "_r"),
     )
     t1, t2, t3 = F.col("_r.datetime"), F.col("_r.date"), F.col("_r.period")
     raw_time = F.when(_present(t1), t1).when(_present(t2), t2).when(_present(t3), t3)

@@ -9,14 +9,14 @@ the readings and listed, with a reason, in the quarantine.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from airpulse import config
 from airpulse.functions.exprs import finite_number, whole_number
+from airpulse.functions.ordering import checkpoint_dir
 
 # Text columns of a landed raw export, as the landing tables name them.
 RAW_TEXT_COLUMNS = (
@@ -54,42 +54,53 @@ def read_raw_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_station_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Raw station CSV exports, each parsed with its own header and aligned by name.
+    """Raw rows of station CSV exports: a folder's files, or the files named.
 
-    Headers are found in one distributed text scan; files sharing a header are
-    read together under an all-text schema, and the groups are combined by name.
+    Of a folder with ``PRSA_Data_*.csv`` files only those are read, else every ``*.csv``.  Each
+    file's columns are matched by its own header, so their order may differ; a measure that a
+    file lacks is NULL for its lines.  ``line_no`` counts a file's lines from 1, its header
+    included.  Fails without any file, and names the files that lack a key column.
+
+    Lines are numbered from the first line of each file block, so no file is read by one
+    task.  A line end inside quotes is not supported.
     """
+    checkpoint_dir(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths).select(F.input_file_name().alias("file"), "value")
-    header_like = F.lower(F.col("value")).rlike(r'(^|,)"?year"?(,|$)') & F.lower(F.col("value")).rlike(
-        r'(^|,)"?station"?(,|$)'
-    )
-    # One row per file: a bounded listing, not data.
-    headers = lines.groupBy("file").agg(F.min(F.when(header_like, F.col("value"))).alias("header")).collect()
-    if not headers:
+    for pattern in ("PRSA_Data_*.csv", "*.csv"):
+        if not spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(paths).select("path").isEmpty():
+            break
+    else:
         raise FileNotFoundError(f"no station CSV under {paths}")
-    if odd := sorted(unquote(row["file"]) for row in headers if row["header"] is None):
-        raise ValueError(f"no header with year and station in {odd}")
-    groups: dict[str, list[str]] = {}
-    for row in headers:
-        groups.setdefault(row["header"], []).append(unquote(row["file"]))
-    frames = []
-    for header, files in sorted(groups.items()):
-        names = [h.strip().strip('"') for h in header.split(",")]
-        check_raw_columns(names)
-        schema = StructType([StructField(n, StringType()) for n in names])
-        frame = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .csv(files)
-            .withColumn("source_file", F.col("_metadata.file_name"))
-        )
-        frames.append(canonical_raw(frame))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    lines = spark.read.option("pathGlobFilter", pattern).text(paths).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.monotonically_increasing_id().alias("id"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = lines.groupBy("file", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("value", "id").alias("head"))
+    clean = lambda name: F.lower(F.btrim(name, F.lit('" \t\ufeff')))
+    blocks = blocks.select(
+        "file", "block", (F.sum("n").over(in_file) - F.col("n") - F.col("first") + 1).alias("offset"),
+        F.transform(F.split(F.first("head").over(in_file), ","), clean).alias("names"),
+    ).checkpoint()
+    name = F.element_at(F.split("file", "/"), -1)
+    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    lacking = F.array_except(F.array(*map(F.lit, config.RAW_KEY_COLUMNS)), "names")
+    odd = blocks.where("block = 0").select(name.alias("file"), lacking.alias("lacking")).where("size(lacking) > 0").orderBy("file").limit(20).collect()
+    if odd:
+        raise ValueError("station CSV files lack key columns: " + "; ".join(f"{r.file} lacks {', '.join(r.lacking)}" for r in odd))
+    width = blocks.agg(F.max(F.size("names"))).first()[0]
+    cells = F.from_csv("value", F.lit(", ".join(f"c{i} string" for i in range(width))), {"escape": '"'})
+    parsed = lines.join(blocks, ["file", "block"]).select(
+        name.alias("source_file"), (F.col("id") + F.col("offset")).alias("line_no"), "landed_at", "names", "value", cells.alias("cells")
+    ).where((F.col("line_no") > 1) & (F.trim("value") != ""))
+    values = parsed.select("source_file", "line_no", "landed_at", "names", F.array(*[F.col(f"cells.c{i}") for i in range(width)]).alias("cells"))
+
+    def column(names: Sequence[str]) -> Column:
+        places = [F.array_position("names", n).cast("int") for n in names]
+        return F.coalesce(*[F.get("cells", F.when(p > 0, p - 1)) for p in places])
+
+    headers = {"pm2_5": ("pm2.5", "pm2_5", "pm25")}
+    return values.select("source_file", "line_no", *[column(headers.get(c, (c,))).alias(c) for c in RAW_TEXT_COLUMNS], "landed_at")
 
 
 def canonical_raw(raw: DataFrame) -> DataFrame:

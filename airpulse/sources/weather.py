@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from airpulse import config
 from airpulse.functions.exprs import finite_number
+from airpulse.sources.feed import valid_json
 
 WEATHER_ARRAYS = ("time", "temperature_2m", "relative_humidity_2m", "wind_speed_10m")
 
@@ -39,7 +40,7 @@ def weather_payload_hours(payloads: DataFrame, tz: str = config.TIMEZONE) -> Dat
     Values that are null or not numeric become NULL; an entry whose time is not a
     valid local time drops that row only.
     """
-    h = F.from_json("payload", _HOURLY_SCHEMA)["hourly"]
+    h = F.from_json(valid_json("payload"), _HOURLY_SCHEMA)["hourly"]
     arrays = {a: h[a] for a in WEATHER_ARRAYS}
     n = F.size(arrays["time"])
     complete = h.isNotNull() & F.forall(

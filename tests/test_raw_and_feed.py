@@ -366,7 +366,8 @@ def test_station_csv_names_with_spaces_and_missing_key_columns(spark, tmp_path):
     good.write_text("No,year,month,day,hour,PM2.5,station\n1,2025,1,2,3,4.5,North\n")
     bad.write_text("No,year,month,day,hour,PM2.5\n1,2025,1,2,3,4.5\n")
     row = read_station_csv(spark, str(good)).first()
-    assert (row.station, row.pm2_5, row.source_file.replace("%20", " ")) == ("North", "4.5", "north gate.csv")
+    assert (row.station, row.pm2_5, row.source_file) == ("North", "4.5", "north gate.csv")
+    assert row.line_no == 2
     with pytest.raises(ValueError, match="bad.csv"):
         read_station_csv(spark, [str(good), str(bad)])
 
@@ -379,3 +380,24 @@ def test_damaged_stream_table_raises(spark, tmp_path):
     (tmp_path / "t" / "part-0.parquet").write_bytes(b"not a table at all")
     with pytest.raises(Exception):
         read_appended(spark, str(tmp_path / "t"), "a int").count()
+
+
+def test_feed_times_need_a_date_but_no_seconds(spark):
+    from airpulse.sources.feed import parse_instant
+
+    times = ["2025-04-01T05:30", "2025-04-01T05:30+08:00", "2025-04-01 05:30:15.5Z", "2025-04-01T05:30:00+0800", "T10:00:00", "10:00", "2025-13-01T00:00", "not available", ""]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(F.unix_millis(parse_instant(F.col("t")))).collect()
+    noon = 1743485400000  # 05:30 UTC
+    assert [r[0] for r in rows] == [noon, noon - 8 * 3600_000, noon + 15500, noon - 8 * 3600_000] + [None] * 5
+
+
+def test_payloads_with_text_after_the_json_give_no_rows(spark):
+    from airpulse.sources import feed, weather
+
+    reading = '{"results": [{"parameter": "pm25", "value": 4, "datetime": "2025-04-01T05:30"}]}'
+    listing = '{"results": [{"id": 7, "name": "A", "coordinates": {"latitude": 1.0, "longitude": 2.0}}]}'
+    hours = '{"hourly": {"time": ["2025-04-01T05:00"], "temperature_2m": [1], "relative_humidity_2m": [2], "wind_speed_10m": [3]}}'
+    for parse, payload in ((feed.feed_measurements, reading), (feed.feed_locations, listing), (weather.weather_payload_hours, hours)):
+        rows = [(1, 7, payload), (2, 7, payload + " <html>"), (3, 7, payload[:-1]), (4, 7, None), (5, 7, "")]
+        df = spark.createDataFrame(rows, "payload_id bigint, location_id bigint, payload string").withColumn("fetched_at", F.current_timestamp())
+        assert [r.payload_id for r in parse(df).collect()] == [1]
