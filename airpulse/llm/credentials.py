@@ -24,6 +24,11 @@ BASE = ("assign", "access", "hex")
 #: A string is a copied example from this many distinct owners on, or repositories if they have several owners.
 OWNERS = 3
 REPOSITORIES = 10
+#: What looks drawn at random: a long run without separators in which letters stand between digits.
+#: Words joined by dashes or slashes, and words with a number or date behind them, don't.
+RANDOM = r"(?=[A-Za-z0-9+]{16})[A-Za-z+]*[0-9]+[A-Za-z+]+[0-9]"
+#: Matches of a text that are placed together; lists grow by copying, so they are kept short.
+BLOCK = 256
 
 SPAN = "struct<start:int,rank:int,end:int,hash:bigint>"
 
@@ -45,11 +50,19 @@ def spans(text: Column, kind: str) -> Column:
         found = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), end.alias("end"), F.xxhash64(part["secret"]).alias("hash"))
         good = F.length(part["secret"]) >= least
         if kind == "owned":
-            good &= part["secret"].rlike("[0-9]") & part["secret"].rlike("[A-Za-z]")
+            good &= part["secret"].rlike(RANDOM)
         return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda state: state["found"])).otherwise(none)
+    def add_block(state: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("found")), add)
+        return F.transform(F.array(inner), lambda x: F.struct(x["at"].alias("at"), F.concat(state["found"], F.array(x["found"])).alias("found")))[0]
+
+    def placed(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(BLOCK)), lambda i: F.slice(parts, i + 1, BLOCK))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("found"))
+        return F.flatten(F.aggregate(blocks, start, add_block, lambda state: state["found"]))
+
+    return F.when(text.rlike(pattern), F.transform(F.array(parts), placed)[0]).otherwise(none)
 
 
 def _listed(found: Column) -> Column:

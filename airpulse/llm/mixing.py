@@ -30,7 +30,8 @@ EVIDENCE = 30.0
 GRID = 50
 #: Grid cells that one task sums in a gradient step.
 TASK_CELLS = 100_000
-TOLERANCE = 1e-4
+#: Share of its target by which a domain may miss it.
+TOLERANCE = 5e-3
 MAX_STEPS = 100
 
 
@@ -81,8 +82,9 @@ def learn_domains(docs: DataFrame, labels: DataFrame, domain: str, doc_id: str =
     domains = sorted(prior)
     if not domains:  # one domain that holds everything
         return DomainModel(["all"], np.zeros(1), {})
-    counted = texts.mapInArrow(split, "d string, word binary").groupBy("word").pivot("d", domains).count().na.fill(0)
-    top = counted.orderBy(F.desc(sum((F.col(f"`{d}`") for d in domains), F.lit(0))), "word").limit(WORDS).collect()
+    each = [F.count(F.when(F.col("d") == d, F.lit(1))).alias(f"n{k}") for k, d in enumerate(domains)]
+    counted = texts.mapInArrow(split, "d string, word binary").groupBy("word").agg(F.count(F.lit(1)).alias("n"), *each)
+    top = counted.orderBy(F.desc("n"), "word").drop("n").limit(WORDS).collect()
     return DomainModel(domains, np.array([prior[d] for d in domains], float), {bytes(r[0]): np.array(r[1:], float) for r in top})
 
 
@@ -129,7 +131,8 @@ def fit_steps(memberships: DataFrame, domains: list[str], targets: dict[str, flo
     steps: list[np.ndarray] = []
     have, before = now, np.zeros(len(domains))
     # Where ``least`` keeps the targets out of reach, the nearest totals are found once they stand still.
-    while len(steps) < MAX_STEPS and min(np.abs(have - goal).max(), 5 * np.abs(have - before).max()) > TOLERANCE * goal.sum():
+    far = lambda a, b: (np.abs(a - b) / np.maximum(goal, 1)).max()  # by each domain's own size
+    while len(steps) < MAX_STEPS and min(far(have, goal), 5 * far(have, before)) > TOLERANCE:
         steps.append((have - goal) / np.maximum(now, 1e-9))
         have, before = totals(steps), have
     return steps

@@ -103,6 +103,24 @@ def test_credentials(spark):
     assert credentials.scan_secrets(table(spark, texts).limit(0)).count() == 0
 
 
+def test_credentials_equal_a_recount(spark):
+    rng = random.Random(8)  # all credentials here are made up
+    bits = ["password: ", "api_key='", "tokeN=", "AKIA", "0123456789abcdef" * 2, "Zz9", " ", "é", '"', "ABCDEFGHIJKL", "f00d", "\n", "secret"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(80)] + [("0123456789abcdef" * 2 + " ") * 3000, None]
+    patterns = [("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8), ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32)]
+    got = {r.doc_id: r for r in credentials.scan_secrets(table(spark, texts + texts[:3])).collect()}
+    assert len(got) == len(texts) + 3
+    for i, text in enumerate(texts):
+        spans = [(m.start(), k, m.end()) for k, (_, p, group, least) in enumerate(patterns) for m in re.finditer(p, text or "") if len(m[group]) >= least]
+        listed = ",".join(f"{patterns[k][0]}:{a}:{b}" for a, k, b in sorted(spans))
+        assert got[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_paths_and_joined_words_are_no_credentials(spark):
+    texts = ["docs/getting-started/install-v2", "covid-19-vaccination-centre", "release_notes_2024-01-31_final", "instructions20240101", "own gJ4kQ8vZ2mX7pL1sT9wB5"]  # made up
+    assert [r.n_owned for r in credentials.scan_secrets(table(spark, texts)).orderBy("doc_id").collect()] == [0, 0, 0, 0, 1]
+
+
 def test_only_strings_of_several_owners_are_copied_examples(spark):
     inside, between = "Hx5" * 9, "Jw8" * 9  # made up
     rows = [(i, f"{inside} password={inside[:12]}", "one", f"r{i}") for i in range(12)] + [(20 + i, between, f"o{i % 2}", f"r{i}") for i in range(12)]
@@ -193,3 +211,11 @@ def test_mixing_meets_its_targets(spark):
     assert mixed.columns == df.columns and mixed.count() == sum(r.copies for r in rows)
     assert {r.rate for r in mixing.mixing_rates(df, labels.limit(0)).collect()} == {1.0}
     assert mixing.mix(df.limit(0), labels).count() == 0
+
+
+def test_domains_may_have_any_name(spark):
+    names = ["word", "Word", "a`b", "n"]
+    df = table(spark, [f"{'xyzq'[i % 4] * 3} common {i}" for i in range(80)], [names[i % 4] for i in range(80)])
+    labels = spark.createDataFrame([(i,) for i in range(80)], "doc_id bigint")
+    got = mixing.mixing_rates(df, labels).collect()
+    assert len(got) == 80 and all(r.domains == sorted(names) and r.domains[r.membership.index(max(r.membership))] == names[r.doc_id % 4] for r in got)
