@@ -28,22 +28,6 @@ RAW_MEASURES = ("pm25", "pm10", "so2", "no2", "co", "o3", "temp_local", "dewp_lo
 NON_NEGATIVE_RAW = ("pm25", "pm10", "so2", "no2", "co", "o3", "wind_speed_local")
 RAW_KEY_COLUMNS = ("year", "month", "day", "hour", "station")
 
-# Raw export header names (any case) and the canonical names they map to.
-RAW_COLUMN_MAP = {
-    "station": "station",
-    "pm2.5": "pm25",
-    "pm2_5": "pm25",
-    "pm25": "pm25",
-    "pm10": "pm10",
-    "so2": "so2",
-    "no2": "no2",
-    "co": "co",
-    "o3": "o3",
-    "temp": "temp_local",
-    "dewp": "dewp_local",
-    "wspm": "wind_speed_local",
-}
-
 # Observation table columns, in order.
 OBSERVATION_COLUMNS = ("timestamp", "station_id", "lat", "lon") + POLLUTANTS + WEATHER
 
@@ -51,8 +35,6 @@ OBSERVATION_COLUMNS = ("timestamp", "station_id", "lat", "lon") + POLLUTANTS + W
 # Keeps one busy station from landing in a single task.
 SERIES_CHUNK_HOURS = 168
 
-# Longest span (hours) one station's grid may cover before the build refuses it:
-
 # Interpolation fills at most this many hours into each interior gap.
 INTERPOLATION_LIMIT = 3
 
