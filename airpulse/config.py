@@ -38,13 +38,9 @@ SERIES_CHUNK_HOURS = 168
 # Interpolation fills at most this many hours into each interior gap.
 INTERPOLATION_LIMIT = 3
 
-# Feed status messages; the percent is a whole number, rounded half to even.
-STATUS_SUFFICIENT = "Realtime coverage {pct} is sufficient."
-STATUS_BELOW = "Realtime coverage {pct} is below threshold {threshold}."
+# Feed status message of an empty feed.
 STATUS_EMPTY = "OpenAQ returned no recent rows for this city."
 
-# Event labels and descriptions.
+# Event labels.
 EVENT_HEAVY = "heavy_pollution"
 EVENT_SHIFT = "sharp_shift"
-HEAVY_DESCRIPTION = "{name} high day ({value})"
-SHIFT_DESCRIPTION = "Rapid day-over-day shift ({value})"
