@@ -81,19 +81,22 @@ def hourly_grid(
     Station bounds are one partial aggregation.  The grid is generated per
     (station, chunk) after a repartition on both, so generation is spread over tasks.
     """
-    spark = readings.sparkSession
     bounds = readings.groupBy("station_id").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
+    return grid_hours(station_chunks(bounds, chunk_hours), chunk_hours)
+
+
+def station_chunks(bounds: DataFrame, chunk_hours: int) -> DataFrame:
+    """A row for every ``_chunk`` between a station's ``_first`` and ``_last`` instant."""
+    first, last = _chunk(F.col("_first"), chunk_hours), _chunk(F.col("_last"), chunk_hours)
+    return bounds.select("station_id", "_first", "_last", F.explode(F.sequence(first, last)).alias("_chunk"))
+
+
+def grid_hours(chunks: DataFrame, chunk_hours: int) -> DataFrame:
+    """(station_id, timestamp, _chunk) for the hours of the given rows of ``station_chunks``."""
+    spark = chunks.sparkSession
     chunk_us = chunk_hours * MICROS_PER_HOUR
-    chunks = bounds.select(
-        "station_id",
-        "_first",
-        "_last",
-        F.explode(F.sequence(_chunk(F.col("_first"), chunk_hours), _chunk(F.col("_last"), chunk_hours))).alias(
-            "_chunk"
-        ),
-    )
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     chunks = chunks.repartition(partitions, "station_id", "_chunk")
     lo = F.greatest(F.col("_first"), F.timestamp_micros(F.col("_chunk") * F.lit(chunk_us)))

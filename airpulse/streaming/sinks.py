@@ -63,6 +63,17 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return df.drop("batch_id")
 
 
+def read_latest_batch(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest micro-batch, or of the newest one older than batch ``before``."""
+    df = _written(spark, table)
+    if df is not None and before is not None:
+        df = df.where(F.col("batch_id") < before)
+    newest = None if df is None else df.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return df.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def read_upserted(spark: SparkSession, table: str, key: Sequence[str], schema: str) -> DataFrame:
     """Current rows of a stream written in update mode: per key, the newest batch's row.
 

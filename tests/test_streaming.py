@@ -7,10 +7,15 @@ import datetime as dt
 import json
 import tempfile
 
+import random
+
+import pytest
+
 from airpulse.operators import livefeed
+from airpulse.plans import build
 from airpulse.sources import feed, raw_rows
 from airpulse.sources.raw_rows import RAW_SCHEMA
-from airpulse.streaming import feed_stream, raw_stream
+from airpulse.streaming import feed_stream, observation_stream, raw_stream
 
 UTC = dt.timezone.utc
 
@@ -96,3 +101,33 @@ def test_feed_streams_match_batch_with_repeated_delivery(spark):
     assert readings == sorted(map(tuple, located.collect()))
     reasons = feed_stream.read_feed_quarantine(spark, f"{run}/quar").groupBy("reason").count().collect()
     assert {r.reason: r["count"] for r in reasons} == {"bad_value": 12}
+
+
+def test_observation_stream_equals_the_build_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr(observation_stream, "PART_HOURS", 6)  # gaps and spans reach over several parts
+    rng = random.Random(4)
+    lines = [
+        (f"{s}{h % 7}.csv", h, str(h), s, rng.choice(["", "x", str(rng.randint(1, 90))]))
+        for s in ("A", "B", "C c") for h in range(72) if rng.random() < 0.5
+    ] + [("bad.csv", 1, "x", "A", "1"), ("bad.csv", 2, "1", None, "1")]
+    rng.shuffle(lines)
+    run, t0 = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2025, 1, 2, tzinfo=UTC)
+    sites = spark.createDataFrame([("A", 1.0, 2.0), ("B", 3.0, 4.0)], "site_name string, lat double, lon double")
+    hours = [(dt.datetime(2025, 1, 1, h, tzinfo=UTC), 20.0 + h, None, 1.0) for h in range(20)]
+    weather = spark.createDataFrame(hours, "timestamp timestamp, temp_api double, humidity_api double, wind_speed_api double")
+    start = lambda: observation_stream.start_observation_stream(spark, f"{run}/landing", f"{run}/tables", f"{run}/checkpoint", sites, weather, max_files_per_trigger=1).awaitTermination()
+    raw = raw_batch(spark, lines, t0)
+    for landed in (lines[:25], lines[25:50], lines[10:40] + lines[50:]):  # some lines land again
+        raw_batch(spark, landed, t0).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        start()
+        seen = sorted(map(str, observation_stream.read_observation_table(spark, f"{run}/tables").collect()))
+    want = build.build_observations(raw, sites, weather)
+    assert seen == sorted(map(str, want.select(*observation_stream.config.OBSERVATION_COLUMNS).collect())) and len(seen) > 150
+    rejected = sorted(map(tuple, observation_stream.read_observation_quarantine(spark, f"{run}/tables").collect()))
+    assert rejected == [("bad.csv", 1, "invalid_time"), ("bad.csv", 2, "missing_station")]
+
+    other = next(x for x in lines if x[4] == "x" and x[3])
+    raw_batch(spark, [(*other[:4], "7")], t0).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+    with pytest.raises(Exception, match="conflicting readings"):
+        start()
+    assert sorted(map(str, observation_stream.read_observation_table(spark, f"{run}/tables").collect())) == seen
