@@ -8,7 +8,7 @@ with its owner looks live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpulse.functions.ordering import checkpoint_dir
@@ -79,27 +79,37 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str | None
     matches whose secret is a widely copied example; they stay listed.  Distinct owners and
     repositories are counted over all rows; a repository belongs to its owner, and null ones
     count as one each.  Without a ``repository`` column the owners alone decide.  A null text
-    is an empty one and has no spans.
+    is an empty one and has no spans; repeated rows count as rows of their own; an empty table
+    gives no rows.  The time for a text grows with its matches, however many there are.
     """
     checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     project = F.col(repository) if repository else F.lit(None)
     table = docs.select(F.col(doc_id).alias("doc_id"), F.col(owner).cast("string").alias("owner"), project.cast("string").alias("repository"), body.alias("body"))
-    base = F.concat(*[spans(F.col("body"), k) for k in BASE])
-    table = table.select("doc_id", "owner", "repository", F.monotonically_increasing_id().alias("row"), base.alias("base"), spans(F.col("body"), "owned").alias("more"))
-    apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    table = table.withColumn("more", apart).checkpoint()
+    found = F.concat(*[spans(F.col("body"), k) for k in KINDS])
+    table = table.select("doc_id", "owner", "repository", F.monotonically_increasing_id().alias("row"), found.alias("found")).checkpoint()
+
+    # A candidate overlaps a fixed match if one that starts before it ends later, or the next one starts inside it.
+    each, fixed = table.select("row", "owner", "repository", F.inline("found")), F.col("rank") < len(BASE)
+    text_order, reverse = Window.partitionBy("row").orderBy("start", "rank"), Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank"))
+    each = each.withColumn("covered", F.max(F.when(fixed, F.col("end"))).over(text_order.rowsBetween(Window.unboundedPreceding, 0)))
+    each = each.withColumn("next", F.min(F.when(fixed, F.col("start"))).over(reverse.rowsBetween(Window.unboundedPreceding, 0)))
+    overlaps = F.coalesce(F.col("covered") > F.col("start"), F.lit(False)) | F.coalesce(F.col("next") < F.col("end"), F.lit(False))
+    each = each.where(fixed | ~overlaps).drop("covered", "next")
 
-    each = table.select("row", "owner", "repository", F.explode(F.concat("base", "more")).alias("span")).withColumn("hash", F.col("span.hash"))
     homes = each.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     wide = homes.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     wide = wide.where((F.col("owners") >= OWNERS) | (F.col("owners") > 1) & (F.col("repositories") >= REPOSITORIES)).select("hash", F.lit(True).alias("copied"))
-    copied = each.join(wide, "hash").groupBy("row").agg(F.collect_set("hash").alias("copied"))
-    out = table.join(copied, "row", "left").withColumn("copied", F.coalesce("copied", F.array().cast("array<bigint>")))
-    owned = F.filter("more", lambda m: ~F.array_contains(F.col("copied"), m["hash"]))
-    count = lambda kind: F.size(F.filter("base", lambda s: s["rank"] == list(KINDS).index(kind))).cast("bigint")
+    span, single = F.struct("start", "rank", "end"), F.col("copied").isNull()
+    per_text = each.join(wide, "hash", "left").groupBy("row").agg(
+        *[F.count_if(F.col("rank") == i).alias(f"n_{k}") for i, k in enumerate(BASE)],
+        F.collect_list(F.when(fixed, span)).alias("base"), F.collect_list(F.when(fixed | single, span)).alias("spans"),
+        F.count_if(~fixed & single).alias("n_owned"), F.count_if(fixed & ~single).alias("n_copied"),
+    )
+    out = table.select("row", "doc_id").join(per_text, "row", "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    listed = lambda name: F.coalesce(_listed(F.col(name)), F.lit(""))
     return out.select(
-        "doc_id", *[count(k).alias(f"n_{k}") for k in BASE], F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
-        _listed(F.concat(F.col("base"), owned)).alias("spans"), F.size(owned).cast("bigint").alias("n_owned"),
-        F.size(F.filter("base", lambda s: F.array_contains(F.col("copied"), s["hash"]))).cast("bigint").alias("n_copied"),
+        "doc_id", *[count(f"n_{k}") for k in BASE], F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"), count("n_owned"), count("n_copied"),
     )

@@ -121,6 +121,13 @@ def test_paths_and_joined_words_are_no_credentials(spark):
     assert [r.n_owned for r in credentials.scan_secrets(table(spark, texts)).orderBy("doc_id").collect()] == [0, 0, 0, 0, 1]
 
 
+def test_candidates_beside_very_many_fixed_matches(spark):
+    key, own = "0123456789abcdef" * 2, "gJ4kQ8vZ2mX7pL1sT9wB5"  # made up
+    text = f"{own} " + f"{key} x{key}Q7z9K " * 50_000 + own
+    got = credentials.scan_secrets(table(spark, [text])).first()
+    assert (got.n_hex, got.n_owned) == (100_000, 2) and got.spans.startswith("owned:0:21,hex:22:54,hex:56:88")
+
+
 def test_only_strings_of_several_owners_are_copied_examples(spark):
     inside, between = "Hx5" * 9, "Jw8" * 9  # made up
     rows = [(i, f"{inside} password={inside[:12]}", "one", f"r{i}") for i in range(12)] + [(20 + i, between, f"o{i % 2}", f"r{i}") for i in range(12)]
