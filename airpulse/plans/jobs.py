@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airpulse import config
 from airpulse.functions.ordering import checkpoint_dir
-from airpulse.operators import agreement, enrich, episodes, kpis, livefeed, outlook, quality, selection, snapshots, stats, timeseries
+from airpulse.operators import agreement, enrich, episodes, kpis, livefeed, outlook, quality, selection, snapshots, spellings, stats, timeseries
 from airpulse.plans import build as build_plan
-from airpulse.plans import dashboard
+from airpulse.plans import dashboard, feed_build
 from airpulse.sources import feed, raw_rows, weather
 from airpulse.sources.observations import read_observations
 from airpulse.sources.tables import read_table, table_path
@@ -112,6 +112,17 @@ def build_observations_local_weather(spark: SparkSession, data_dir: str) -> Data
     return _build(spark, data_dir, skip_weather=True)
 
 
+def build_observations_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation table of the places that the live feed covers."""
+    city = build_plan.read_weather_or_none(spark, table_path(data_dir, "weather_archive_payloads"), TZ)
+    return feed_build.run_feed_build(spark, feed_measurements_located(spark, data_dir), build_plan.scratch_path(spark, "feed-observations"), city)
+
+
+def station_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which station each spelling of a name belongs to, and whether its spellings can be merged."""
+    return spellings.station_name_matches(_readings(spark, data_dir), read_table(spark, data_dir, "monitor_sites"))
+
+
 # ---- observation analytics ------------------------------------------------------------
 
 

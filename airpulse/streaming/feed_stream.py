@@ -4,12 +4,13 @@
   table (a stream-static join) and append readings and quarantined results;
 * wide table: per (timestamp, station, coordinates) parameter means, kept in state
   until the reading-time watermark passes and written in update mode;
-* coverage: for every sliding 24-hour window, distinct station-hours and stations.
+* coverage: for every sliding 24-hour window, distinct station-hours and stations,
+  computed from a table of station-hours that the stream adds to.
 
 The readings stream drops repeated deliveries of a payload_id while they land
-within the watermark delay of the first (7 days by default).  The wide and coverage
-streams keep sets keyed by reading or station-hour, which a repeat cannot change,
-so they need no separate deduplication state.
+within the watermark delay of the first (7 days by default).  The wide stream keeps
+sets keyed by reading, which a repeat cannot change, so it needs no separate
+deduplication state.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airpulse import config
 from airpulse.functions.exprs import hour_floor
-from airpulse.operators.livefeed import LOCATED_COLUMNS, WIDE_KEY, coverage_ratio
+from airpulse.operators.livefeed import LOCATED_COLUMNS, WIDE_KEY, hourly_coverage_windows
 from airpulse.sources.feed import annotate_results
-from airpulse.streaming.sinks import read_appended, read_upserted, split_writer, write_batch
+from airpulse.streaming.sinks import batch_path, read_appended, read_upserted, split_writer, write_batch
 
 PAYLOAD_SCHEMA = "payload_id bigint, location_id bigint, fetched_at timestamp, payload string"
 READINGS_SCHEMA = (
@@ -148,37 +149,31 @@ def start_status_stream(
     checkpoint: str,
     hours: int = config.COVERAGE_HOURS,
     min_coverage: float = config.MIN_COVERAGE,
-    delay: str = "7 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Coverage of every window [start, start + hours) sliding by one hour.
 
-    The state of a window is the set of its distinct station-hours, at most
-    stations x hours entries; DISTINCT aggregates are not available on streams.
+    Each micro-batch adds its distinct station-hours to the table ``<status_table>_hours`` and
+    computes anew the windows that hold one of them.  The stream keeps no state, so readings
+    count however late they land, and repeated ones change nothing.
     """
-    located = located_stream(spark, landing_dir, directory, max_files_per_trigger)
-    win = F.window("timestamp", f"{hours} hours", "1 hour")
-    per_window = (
-        located.withWatermark("timestamp", delay)
-        .groupBy(win.alias("w"))
-        .agg(
-            F.collect_set(F.struct("station_id", hour_floor("timestamp").alias("h"))).alias("_units"),
-            F.collect_set("station_id").alias("_stations"),
-        )
-    )
-    observed = F.size("_units").cast("bigint")
-    stations = F.size("_stations").cast("bigint")
-    cov = coverage_ratio(observed, stations, hours)
-    out = per_window.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        observed.alias("observed_station_hours"),
-        stations.alias("stations"),
-        cov.alias("coverage"),
-        (cov >= F.lit(min_coverage)).alias("success"),
-    )
-    return _start_upsert(out, status_table, checkpoint, available_now)
+    hours_table = f"{status_table.rstrip('/')}_hours"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("station_id", hour_floor("timestamp").alias("timestamp")).distinct(), hours_table, batch_id)
+        every = read_appended(spark, hours_table, "station_id string, timestamp timestamp")
+        new = spark.read.parquet(batch_path(hours_table, batch_id)).select("timestamp").distinct()
+        reach = F.make_dt_interval(F.lit(0), F.lit(hours - 1))
+        first, last = new.agg(F.min("timestamp") - reach, F.max("timestamp") + reach).first()
+        near = every.where(F.col("timestamp").between(F.lit(first), F.lit(last)))
+        touched = new.select(F.explode(F.sequence(F.col("timestamp") - reach, "timestamp", F.expr("interval 1 hour"))).alias("window_start")).distinct()
+        write_batch(hourly_coverage_windows(near, hours, min_coverage).join(touched, "window_start", "left_semi"), status_table, batch_id)
+
+    writer = located_stream(spark, landing_dir, directory, max_files_per_trigger).writeStream.foreachBatch(run)
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def read_feed_readings(spark: SparkSession, table: str) -> DataFrame:
