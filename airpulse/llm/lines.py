@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpulse.functions.ordering import checkpoint_dir
@@ -24,8 +24,9 @@ SHINGLE = 4
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 5
 BINS = BANDS * ROWS
-#: Slots in which a line's distinct shingles are counted, a power of two.
-SLOTS = 32
+#: Bits of a line's sketch, a multiple of 64.
+SKETCH_BITS = 256
+SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,19 +70,20 @@ def bands(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def tally(text: str) -> bytes:
-    """Distinct shingles by slot of their hash, a byte each; nothing where a count needs more."""
-    counts = np.bincount((np.unique(shingles(text)) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+def sketch(text: str) -> tuple[int, list[int]]:
+    """Number of distinct shingles, and for every bit whether an odd number of them falls on it."""
+    h = np.unique(shingles(text))
+    odd = np.bincount((h % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return len(h), np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def may_be_similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
-    """False where the tallies alone rule out ``SIMILARITY``: two lines share at most the smaller count of each slot."""
-    keep = np.array([not x or not y for x, y in zip(a, b)], bool)
-    p, q = (np.frombuffer(b"".join(t for t, k in zip(x, keep) if not k), np.uint8).reshape(-1, SLOTS) for x in (a, b))
-    both = np.minimum(p, q).sum(1, dtype=np.int64)
-    keep[~keep] = both >= SIMILARITY * (p.sum(1, dtype=np.int64) + q.sum(1, dtype=np.int64) - both)
-    return keep
+def may_be_similar(a: str, b: str) -> Column:
+    """False where the sketches (columns ``<a>.size``, ``<a>.s0`` ...) alone rule out ``SIMILARITY``.
+
+    Sketches differ in no more bits than there are shingles in only one of the lines.
+    """
+    apart = sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH)
+    return apart * (1 + SIMILARITY) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (1 - SIMILARITY) + 1e-6
 
 
 def _hash(line: str) -> int:
@@ -114,7 +116,7 @@ def _occurrences(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
-    """(line, content, tally) of the wanted lines, once each."""
+    """(line, content, sketch) of the wanted lines, once each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -124,12 +126,14 @@ def _texts(docs: DataFrame, wanted: DataFrame, text: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tallies = pa.array([tally(x) for x in batch.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, tallies], names=["line", "content", "tally"])
+            found = [sketch(x) for x in batch.column(1).to_pylist()]
+            columns = [pa.array([n for n, _ in found], pa.int64()), *[pa.array([bits[i] for _, bits in found], pa.int64()) for i in range(len(SKETCH))]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=["line", "content", "size", *SKETCH])
 
     lines = docs.select(body(text).alias("body")).mapInArrow(run, "line bigint, content string")
     once = lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"))
-    return once.mapInArrow(count, "line bigint, content string, tally binary")
+    table = once.mapInArrow(count, "line bigint, content string, size bigint, " + ", ".join(f"{s} bigint" for s in SKETCH))
+    return table.select("line", "content", F.struct("size", *SKETCH).alias("sketch"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -146,14 +150,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 good.append(both >= SIMILARITY * (len(p) + len(q) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(batch.column(2).to_pylist(), batch.column(3).to_pylist())))
-
-    # Most pairs of a band are ruled out by their tallies, so few texts have to move.
-    tallies, contents = texts.select("line", "tally"), texts.select("line", "content")
-    counted = pairs.join(tallies.toDF("a", "tally_a"), "a").join(tallies.toDF("b", "tally_b"), "b")
-    pairs = counted.select("a", "b", "tally_a", "tally_b").mapInArrow(possible, "a bigint, b bigint")
+    contents = texts.select("line", "content")
     with_a = pairs.join(contents.toDF("a", "text_a"), "a")
     return with_a.join(contents.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
 
@@ -161,9 +158,10 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def line_components(occurrences: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
     """(node, root) of all lines that are linked to another, directly or in steps.
 
-    Lines in a band are compared with the band's first line; then, where the rest of a band
-    is not all connected, with its next sixteen and so on.  So every pair of a band is
-    either compared or already connected, and connected lines never write out their pairs.
+    Lines in a band are compared with the band's first four; then, where the rest of a band
+    is not all connected, with its next 64 and so on.  So every pair of a band is either
+    compared or already connected, and connected lines never write out their pairs.  Sketches
+    travel with the lines of a band and rule out most pairs before any is written.
     """
     band = Window.partitionBy("band")
     rows = occurrences.where("bands is not null").select("line", F.explode("bands").alias("band"))
@@ -172,16 +170,18 @@ def line_components(occurrences: DataFrame, docs: DataFrame, text: str = "text")
         .where("low < high and (before is null or before < line)").select("band", "line", F.col("line").alias("root")).checkpoint()
     )
     texts = _texts(docs, members.select("line").distinct(), text).checkpoint()
-    links, roots, leaders = None, members.sparkSession.createDataFrame([], "node bigint, root bigint"), 1
+    members = members.join(texts.select("line", "sketch"), "line")
+    links, roots, leaders = None, members.sparkSession.createDataFrame([], "node bigint, root bigint"), 4
     while True:
         placed = members.withColumn("place", F.row_number().over(band.orderBy("line")))
-        leading = placed.where(F.col("place") <= leaders).select("band", F.col("line").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("place_a"))
-        pairs = placed.join(leading, "band").where("place > place_a and root != root_a").select("a", F.col("line").alias("b")).distinct()
+        leading = placed.where(F.col("place") <= leaders).select("band", F.col("line").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("place_a"), F.col("sketch").alias("sketch_a"))
+        near = placed.join(leading, "band").where("place > place_a and root != root_a").where(may_be_similar("sketch", "sketch_a"))
+        pairs = near.select("a", F.col("line").alias("b")).distinct()
         found = _similar(pairs, texts).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
             roots = connected_components(links)
-        rest = placed.where(F.col("place") > leaders).join(roots, F.col("line") == F.col("node"), "left").select("band", "line", F.coalesce(roots["root"], "line").alias("root"))
+        rest = placed.where(F.col("place") > leaders).join(roots, F.col("line") == F.col("node"), "left").select("band", "line", "sketch", F.coalesce(roots["root"], "line").alias("root"))
         members = rest.withColumn("low", F.min("root").over(band)).withColumn("high", F.max("root").over(band)).where("low < high").drop("low", "high").checkpoint()
         if members.isEmpty():
             return roots

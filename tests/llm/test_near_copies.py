@@ -123,14 +123,17 @@ def test_short_lines_with_one_changed_character_are_linked(spark):
     assert {r.doc_id: r.removed for r in lines.repeated_lines(df).collect()} == {0: [], 1: list(range(len(edited)))}
 
 
-def test_tallies_rule_out_no_similar_lines():
+def test_sketches_rule_out_no_similar_lines(spark):
     rng, pairs = random.Random(6), []
     for n in [*range(1, 200), 30_000]:
         x = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
         pairs += [(x, x[: n - k] + "#" * k) for k in (0, 1, n // 20, n // 10, n // 2)]
     sets = [[set(lines.shingles(t).tolist()) for t in pair] for pair in pairs]
     similar = np.array([len(p & q) >= 0.8 * len(p | q) for p, q in sets])
-    possible = lines.may_be_similar(*([lines.tally(t) for t in side] for side in zip(*pairs)))
+    flat = lambda text: (lambda size, bits: (size, *bits))(*lines.sketch(text))
+    kind = "struct<size:bigint," + ",".join(f"{s}:bigint" for s in lines.SKETCH) + ">"
+    df = spark.createDataFrame([(i, flat(x), flat(y)) for i, (x, y) in enumerate(pairs)], f"i int, p {kind}, q {kind}")
+    possible = np.array([r[0] for r in df.orderBy("i").select(lines.may_be_similar("p", "q")).collect()])
     assert possible[similar].all() and not possible.all()
 
 
