@@ -6,6 +6,8 @@ import inspect
 import pytest
 
 from airpulse.plans import jobs
+from airpulse.sources import feed
+from airpulse.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -34,3 +36,9 @@ def test_no_python_evaluation_and_no_cross_join(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert "EvalPython" not in text and "PythonUDF" not in text
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_feed_times_of_rejected_readings_are_parsed_once(spark, sf0001):
+    rejected = feed.rejected_feed_readings(read_table(spark, sf0001, "feed_measurement_payloads"))
+    text = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(StructField(utc") == 1
