@@ -55,12 +55,12 @@ def _written(spark: SparkSession, table: str) -> DataFrame | None:
         raise
 
 
-def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows appended by a stream (every micro-batch folder)."""
+def read_appended(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """All rows appended by a stream (every micro-batch folder), or those of batches older than ``before``."""
     df = _written(spark, table)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id")
+    return (df if before is None else df.where(F.col("batch_id") < before)).drop("batch_id")
 
 
 def read_latest_batch(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:

@@ -131,3 +131,18 @@ def test_observation_stream_equals_the_build_in_any_order(spark, monkeypatch):
     with pytest.raises(Exception, match="conflicting readings"):
         start()
     assert sorted(map(str, observation_stream.read_observation_table(spark, f"{run}/tables").collect())) == seen
+
+
+def test_wide_stream_counts_late_readings_and_keeps_no_state(spark):
+    run, base = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2025, 3, 1, tzinfo=UTC)
+    directory = spark.createDataFrame([(1, "A", 1.0, 2.0, base)], "location_id bigint, station_name string, lat double, lon double, listed_at timestamp")
+    reading = lambda days, value: [{"parameter": "pm25", "value": value, "datetime": (base - dt.timedelta(days=days)).isoformat()}]
+    rows = [payload_rows(1, 1, base, reading(40, 10)), payload_rows(2, 1, base, reading(0, 5)), payload_rows(3, 1, base, reading(40, 20)), payload_rows(1, 1, base, reading(40, 10))]
+    for row in rows:
+        landed = spark.createDataFrame([row], "payload_id bigint, location_id bigint, fetched_at timestamp, payload string")
+        landed.coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        query = feed_stream.start_wide_stream(spark, f"{run}/landing", directory, f"{run}/wide", f"{run}/checkpoint")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    found = {r.timestamp.day: r.pm25 for r in feed_stream.read_wide_table(spark, f"{run}/wide").collect()}
+    assert sorted(found.values()) == [5.0, 15.0]
