@@ -123,6 +123,19 @@ def test_short_lines_with_one_changed_character_are_linked(spark):
     assert {r.doc_id: r.removed for r in lines.repeated_lines(df).collect()} == {0: [], 1: list(range(len(edited)))}
 
 
+def test_lines_hashed_together_equal_lines_hashed_alone(monkeypatch):
+    rng = random.Random(7)
+    made_up = ["".join(rng.choices("abcä\U0001f600", k=n)) for n in [*range(1, 90), 700]] + ["a" * 50, "ab", "ab"]
+    alone = [lines.bands([x])[0].tolist() for x in made_up]
+    monkeypatch.setattr(lines, "PIECE", 100)
+    assert lines.bands(made_up).tolist() == alone
+    sizes, words = lines.sketches(made_up)
+    for x, size, row in zip(made_up, sizes, words):
+        distinct = set(lines.shingles(x).tolist())
+        odd = [sum(h % lines.SKETCH_BITS == bit for h in distinct) % 2 for bit in range(lines.SKETCH_BITS)]
+        assert size == len(distinct) and np.unpackbits(row.view(np.uint8)).tolist() == odd
+
+
 def test_sketches_rule_out_no_similar_lines(spark):
     rng, pairs = random.Random(6), []
     for n in [*range(1, 200), 30_000]:
