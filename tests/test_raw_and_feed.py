@@ -401,3 +401,11 @@ def test_payloads_with_text_after_the_json_give_no_rows(spark):
         rows = [(1, 7, payload), (2, 7, payload + " <html>"), (3, 7, payload[:-1]), (4, 7, None), (5, 7, "")]
         df = spark.createDataFrame(rows, "payload_id bigint, location_id bigint, payload string").withColumn("fetched_at", F.current_timestamp())
         assert [r.payload_id for r in parse(df).collect()] == [1]
+
+
+def test_each_raw_text_is_parsed_once(spark):
+    texts = ", ".join(f"{c} string" for c in raw_rows.RAW_TEXT_COLUMNS)
+    raw = spark.createDataFrame([], f"source_file string, line_no bigint, {texts}, landed_at timestamp")
+    for job in (raw_rows.clean_raw_readings, raw_rows.rejected_raw_rows):
+        plan = job(raw, "Asia/Shanghai")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("try_cast(hour#") == 1 and plan.count("make_timestamp(") == 1
