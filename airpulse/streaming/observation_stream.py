@@ -1,22 +1,20 @@
 """Continuous upkeep of the hourly observation table as station files land.
 
-The table is kept in parts of four weeks and a share of the stations.  A micro-batch adds
-its readings to the parts they belong to, then finds the parts whose rows come out
-differently: those with new readings, those that a station's longer span now covers, and
-those where a gap reaches in from a neighbouring part.  Only these are filled and written anew.
-
-Three tables live below one folder: ``readings`` (one row per station-hour), ``spans`` (what
-each station's readings of a part give to other parts) and ``observations``.  A micro-batch
-writes new versions of parts under its own number and lists the current version of every part
-in ``current`` last.  A batch that is replayed after a failure starts from the list before it,
-so nothing is lost or counted twice, and readers see whole batches only.  Versions that are no
-longer listed stay on disk.
+The table is kept in parts: four weeks of one station.  A micro-batch adds its readings, then
+finds the parts whose rows come out differently: those with new readings, those that a
+station's longer span now covers, and those where a gap reaches in from a neighbouring part.
+Only these are filled and written anew, so a late file costs its own station's weeks.
+
+Below one folder, every micro-batch adds to these tables under its own number: ``readings``
+(station-hours as they landed), ``spans`` (what a station's readings of a part give to other
+parts), ``changed`` (the parts to fill anew) and ``observations``.  Last it lists the written
+parts in ``current``; the newest version listed counts.  A batch that is replayed after a
+failure starts from what was listed before it, so nothing is lost or counted twice, and readers
+see whole batches only.  Older versions stay on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,60 +25,39 @@ from airpulse.functions.exprs import MICROS_PER_HOUR
 from airpulse.functions.ordering import checkpoint_dir
 from airpulse.operators.timeseries import grid_hours, interpolate_gaps, station_chunks, unique_station_hours
 from airpulse.plans.build import observation_rows
-from airpulse.sources.raw_rows import READING_COLUMNS, annotate_raw_rows
+from airpulse.sources.raw_rows import READING_COLUMNS
 from airpulse.sources.tables import micros_timestamps
-from airpulse.streaming.raw_stream import LINE, QUARANTINE_SCHEMA, raw_landing_stream
-from airpulse.streaming.sinks import read_appended, read_latest_batch, write_batch
+from airpulse.streaming.raw_stream import LINE, QUARANTINE_SCHEMA, parsed_lines, raw_landing_stream
+from airpulse.streaming.sinks import batch_path, batch_tasks, read_appended, read_batches, write_batch
 
-#: Hours and number of station groups that a table is cut by.  Fixed for the life of a table.
+#: Hours that a station's series is cut by.  Fixed for the life of a table.
 PART_HOURS = 28 * 24
-GROUPS = 4
 
-PART = ["period", "station_group"]
-PART_SCHEMA = "period bigint, station_group int"
-CURRENT_SCHEMA = f"name string, {PART_SCHEMA}, version bigint"
+PART = ["station_id", "period"]
 MEASURES = config.RAW_MEASURES
 READINGS_SCHEMA = "timestamp timestamp, station_id string, " + ", ".join(f"{m} double" for m in MEASURES)
 KNOWN = "struct<at:timestamp,value:double>"
-SPANS_SCHEMA = "station_id string, first timestamp, last timestamp, n bigint, " + ", ".join(f"first_{m} {KNOWN}, last_{m} {KNOWN}" for m in MEASURES)
+SPANS_SCHEMA = "station_id string, period bigint, first timestamp, last timestamp, n bigint, " + ", ".join(f"first_{m} {KNOWN}, last_{m} {KNOWN}" for m in MEASURES)
+CURRENT_SCHEMA = "station_id string, period bigint, state bigint"
 OBSERVATIONS_SCHEMA = ", ".join(f"{c} {({'timestamp': 'timestamp', 'station_id': 'string'}).get(c, 'double')}" for c in config.OBSERVATION_COLUMNS)
-SCHEMAS = {"readings": READINGS_SCHEMA, "spans": SPANS_SCHEMA, "observations": OBSERVATIONS_SCHEMA}
-
-#: Current version of each part: (table name, period, station group) -> batch number.
-Versions = dict[tuple[str, int, int], int]
-
-
-def _with_part(df: DataFrame) -> DataFrame:
-    period = F.floor(F.unix_micros("timestamp") / F.lit(PART_HOURS * MICROS_PER_HOUR))
-    return df.withColumn("period", period.cast("bigint")).withColumn("station_group", _group())
-
-
-def _group() -> Column:
-    return F.pmod(F.xxhash64("station_id"), F.lit(GROUPS)).cast("int")
 
 
-def _parts(df: DataFrame) -> set[tuple[int, int]]:
-    """The parts that ``df`` has rows in; their number is bounded by periods times station groups."""
-    return {(r.period, r.station_group) for r in df.select(*PART).distinct().toLocalIterator()}
+def _period() -> Column:
+    return F.floor(F.unix_micros("timestamp") / F.lit(PART_HOURS * MICROS_PER_HOUR)).cast("bigint").alias("period")
 
 
-def _read(spark: SparkSession, folder: str, name: str, versions: Versions, wanted: Callable[[int, int], bool] = lambda period, group: True) -> DataFrame:
-    """The current rows of a table, reading only the parts that are wanted."""
-    schema = f"{SCHEMAS[name]}, batch_id bigint, {PART_SCHEMA}"
-    paths = [f"{folder}/{name}/batch_id={v}/period={p}/station_group={g}" for (n, p, g), v in versions.items() if n == name and wanted(p, g)]
-    rows = spark.read.schema(schema).option("basePath", f"{folder}/{name}").parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return rows.drop("batch_id")
-
-
-def _write(df: DataFrame, folder: str, name: str, batch_id: int) -> None:
-    with micros_timestamps(df.sparkSession):
-        df.hint("rebalance", *PART).write.mode("overwrite").partitionBy(*PART).parquet(f"{folder}/{name}/batch_id={batch_id}")
+def _readings(spark: SparkSession, folder: str, batch_id: int, parts: DataFrame) -> DataFrame:
+    """All readings of the given parts up to this micro-batch, one a station-hour; reads only their periods."""
+    periods = [r.period for r in parts.select("period").distinct().toLocalIterator()]
+    every = read_batches(spark, f"{folder}/readings", f"{READINGS_SCHEMA}, period bigint")
+    near = every.where((F.col("batch_id") <= batch_id) & F.col("period").isin(periods)).join(parts.select(*PART), PART, "left_semi")
+    return unique_station_hours(near.select(*READING_COLUMNS), MEASURES)
 
 
 def _spans(readings: DataFrame) -> DataFrame:
     """Per station and part: first and last reading, and first and last known value of each measure."""
     known = lambda m: F.when(F.col(m).isNotNull(), F.struct(F.col("timestamp").alias("at"), F.col(m).alias("value")))
-    return readings.groupBy("station_id", *PART).agg(
+    return readings.groupBy("station_id", _period()).agg(
         F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"),
         *[f(known(m)).alias(f"{side}_{m}") for m in MEASURES for f, side in ((F.min, "first"), (F.max, "last"))],
     )
@@ -93,9 +70,14 @@ def _outlook(spans: DataFrame) -> DataFrame:
     ``after_<m>`` the first one known later, if hours of this part are filled towards it.
     ``state`` changes whenever rows of the part may come out differently.
     """
+    # A later version of a span only adds readings, so the widest values are the newest.
+    spans = spans.groupBy(*PART).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("n").alias("n"),
+        *[f(f"{side}_{m}").alias(f"{side}_{m}") for m in MEASURES for f, side in ((F.min, "first"), (F.max, "last"))],
+    )
     bounds = spans.groupBy("station_id").agg(F.min("first").alias("_first"), F.max("last").alias("_last"))
     chunks = station_chunks(bounds, PART_HOURS).withColumnRenamed("_chunk", "period")
-    rows = chunks.join(spans.drop("station_group"), ["station_id", "period"], "left")
+    rows = chunks.join(spans, PART, "left")
     earlier = Window.partitionBy("station_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("station_id").orderBy("period").rowsBetween(1, Window.unboundedFollowing)
     hour, part = F.lit(MICROS_PER_HOUR), F.lit(PART_HOURS * MICROS_PER_HOUR)
@@ -112,22 +94,16 @@ def _outlook(spans: DataFrame) -> DataFrame:
     outside = [F.col(f"{side}_{m}") for m in MEASURES for side in ("before", "after")]
     state = F.xxhash64(F.greatest(first, start), F.least(last, end), F.pmod(first, hour), F.coalesce("n", F.lit(0)), *[c[x] for c in outside for x in ("at", "value")],
                        *[F.isnull(c) for c in outside])
-    return rows.select("station_id", "period", _group().alias("station_group"), "_first", "_last", *outside, state.alias("state"))
+    return rows.select(*PART, "_first", "_last", *outside, state.alias("state"))
 
 
-def _filled_hours(outlook: DataFrame, readings: DataFrame, parts: DataFrame) -> DataFrame:
-    """The hourly grid of the given parts with short gaps filled.
-
-    The known values next to a part join its grid for the fill and leave it again.
-    """
-    rows = outlook.join(F.broadcast(parts), PART, "left_semi")
-    grid = grid_hours(rows.select("station_id", "_first", "_last", F.col("period").alias("_chunk")), PART_HOURS)
-    hourly = grid.join(readings.select("station_id", "timestamp", *MEASURES), ["station_id", "timestamp"], "left")
-    sides = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"{side}_{m}").alias("known")) for m in MEASURES for side in ("before", "after")])
-    known = rows.select("station_id", F.inline(sides)).where("known is not null").select("station_id", F.col("known.at").alias("timestamp"), "measure", "known.value")
-    known = known.groupBy("station_id", "timestamp").agg(*[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in MEASURES])
-    outside = _with_part(known).join(F.broadcast(parts), PART, "left_anti").withColumnRenamed("period", "_chunk").drop("station_group")
-    return _with_part(interpolate_gaps(hourly.unionByName(outside), MEASURES)).join(F.broadcast(parts), PART, "left_semi")
+def _filled_hours(parts: DataFrame, readings: DataFrame) -> DataFrame:
+    """The hourly grid of the given parts (rows of ``_outlook``) with short gaps filled."""
+    chunks = parts.withColumnRenamed("period", "_chunk")
+    grid = grid_hours(chunks.select("station_id", "_first", "_last", "_chunk"), PART_HOURS)
+    hourly = grid.join(readings, ["station_id", "timestamp"], "left")
+    outside = chunks.select("station_id", "_chunk", *[f"{side}_{m}" for m in MEASURES for side in ("before", "after")])
+    return interpolate_gaps(hourly, MEASURES, outside=outside)
 
 
 def update_observations(new: DataFrame, folder: str, batch_id: int, sites: DataFrame, weather: DataFrame | None) -> None:
@@ -137,37 +113,25 @@ def update_observations(new: DataFrame, folder: str, batch_id: int, sites: DataF
     station-hour fails the batch.
     """
     spark = new.sparkSession
-    versions = current_versions(spark, folder, batch_id)
-    new = _with_part(new)
-    landed = _parts(new)
-    if landed:
-        known = _read(spark, folder, "readings", versions, lambda p, g: (p, g) in landed)
-        merged = unique_station_hours(known.unionByName(new).select(*READING_COLUMNS), MEASURES)
-        _write(_with_part(merged), folder, "readings", batch_id)
-        after = versions | {("readings", p, g): batch_id for p, g in landed}
-        _write(_spans(_read(spark, folder, "readings", after, lambda p, g: (p, g) in landed)), folder, "spans", batch_id)
-        after |= {("spans", p, g): batch_id for p, g in landed}
-
-        groups = {g for _, g in landed}
-        of_groups = lambda period, group: group in groups
-        outlook = _outlook(_read(spark, folder, "spans", after, of_groups)).persist(StorageLevel.MEMORY_AND_DISK)
-        before = _outlook(_read(spark, folder, "spans", versions, of_groups))
-        changed = _parts(outlook.join(before, ["station_id", "period", "state"], "left_anti"))
-        if changed:
-            readings = _read(spark, folder, "readings", after, lambda p, g: (p, g) in changed)
-            filled = _filled_hours(outlook, readings, spark.createDataFrame(sorted(changed), PART_SCHEMA))
-            _write(_with_part(observation_rows(filled, sites, weather)), folder, "observations", batch_id)
-            after |= {("observations", p, g): batch_id for p, g in changed}
-        outlook.unpersist()
-        versions = after
-    listed = [(*part, version) for part, version in versions.items()]
-    write_batch(spark.createDataFrame(listed, CURRENT_SCHEMA).coalesce(1), f"{folder}/current", batch_id)
-
-
-def current_versions(spark: SparkSession, folder: str, before: int | None = None) -> Versions:
-    """The newest list of parts, or the newest one older than batch ``before``."""
-    rows = read_latest_batch(spark, f"{folder}/current", CURRENT_SCHEMA, before)
-    return {(r.name, r.period, r.station_group): r.version for r in rows.toLocalIterator()}
+    with micros_timestamps(spark):
+        shared = new.withColumn("period", _period()).hint("rebalance", "period", "station_id")
+        shared.write.mode("overwrite").partitionBy("period").parquet(batch_path(f"{folder}/readings", batch_id))
+    landed = read_batches(spark, f"{folder}/readings", f"{READINGS_SCHEMA}, period bigint").where(F.col("batch_id") == batch_id).select(*PART).distinct()
+    write_batch(_spans(_readings(spark, folder, batch_id, landed)), f"{folder}/spans", batch_id)
+
+    spans = read_batches(spark, f"{folder}/spans", SPANS_SCHEMA).where(F.col("batch_id") <= batch_id)
+    outlook = _outlook(spans.join(landed.select("station_id").distinct(), "station_id", "left_semi"))
+    listed = read_batches(spark, f"{folder}/current", CURRENT_SCHEMA).where(F.col("batch_id") < batch_id)
+    before = listed.groupBy(*PART).agg(F.max_by("state", "batch_id").alias("_state"))
+    differs = outlook.join(before, PART, "left").where(~F.col("state").eqNullSafe(F.col("_state"))).drop("_state")
+    write_batch(differs, f"{folder}/changed", batch_id)
+
+    changed = spark.read.parquet(batch_path(f"{folder}/changed", batch_id))
+    filled = _filled_hours(changed, _readings(spark, folder, batch_id, changed))
+    # One row an hour for all stations, so the weather is small beside the readings.
+    rows = observation_rows(filled, sites, None if weather is None else F.broadcast(weather))
+    write_batch(rows.withColumn("period", _period()).coalesce(batch_tasks(spark)), f"{folder}/observations", batch_id)
+    write_batch(changed.select(*PART, "state"), f"{folder}/current", batch_id)
 
 
 def start_observation_stream(
@@ -192,16 +156,15 @@ def start_observation_stream(
     folder = folder.rstrip("/")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = parsed_lines(batch, tz).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejected = batch.where("reason is not null").select("source_file", "line_no", "reason").dropDuplicates(LINE)
+            rejected = lines.where("reason is not null").select("source_file", "line_no", "reason").dropDuplicates(LINE)
             write_batch(rejected, f"{folder}/quarantine", batch_id)
-            update_observations(batch.where("reason is null").select(*READING_COLUMNS), folder, batch_id, sites, weather)
+            update_observations(lines.where("reason is null").select(*READING_COLUMNS), folder, batch_id, sites, weather)
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
-    parsed = annotate_raw_rows(raw_landing_stream(spark, landing_dir, max_files_per_trigger), tz)
-    writer = parsed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = raw_landing_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -209,7 +172,9 @@ def start_observation_stream(
 def read_observation_table(spark: SparkSession, folder: str) -> DataFrame:
     """The observation table as of the last finished micro-batch."""
     folder = folder.rstrip("/")
-    return _read(spark, folder, "observations", current_versions(spark, folder)).select(*config.OBSERVATION_COLUMNS)
+    newest = read_batches(spark, f"{folder}/current", CURRENT_SCHEMA).groupBy(*PART).agg(F.max("batch_id").alias("batch_id"))
+    every = read_batches(spark, f"{folder}/observations", f"{OBSERVATIONS_SCHEMA}, period bigint")
+    return every.join(newest, [*PART, "batch_id"], "left_semi").select(*config.OBSERVATION_COLUMNS)
 
 
 def read_observation_quarantine(spark: SparkSession, folder: str) -> DataFrame:

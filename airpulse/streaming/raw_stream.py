@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airpulse import config
 from airpulse.sources.raw_rows import RAW_SCHEMA, annotate_raw_rows
-from airpulse.streaming.sinks import read_appended, split_writer
+from airpulse.streaming.sinks import batch_tasks, read_appended, split_writer
 
 READINGS_SCHEMA = (
     "source_file string, line_no bigint, timestamp timestamp, station_id string, pm25 double, pm10 double, "
@@ -33,6 +33,11 @@ def raw_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
 LINE = ["source_file", "line_no"]
 
 
+def parsed_lines(batch: DataFrame, tz: str = config.TIMEZONE) -> DataFrame:
+    """The lines of a micro-batch, parsed by all cores: it may be a few files, each read by one task."""
+    return annotate_raw_rows(batch.repartition(batch_tasks(batch.sparkSession), *LINE), tz)
+
+
 def start_raw_readings_stream(
     spark: SparkSession,
     landing_dir: str,

@@ -21,6 +21,11 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
+def batch_tasks(spark: SparkSession) -> int:
+    """Tasks that handle a micro-batch: enough for all cores, and few, since each writes its own files."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     with micros_timestamps(df.sparkSession):
         df.write.mode("overwrite").parquet(batch_path(table, batch_id))
@@ -63,15 +68,15 @@ def read_appended(spark: SparkSession, table: str, schema: str, before: int | No
     return (df if before is None else df.where(F.col("batch_id") < before)).drop("batch_id")
 
 
-def read_latest_batch(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of the newest micro-batch, or of the newest one older than batch ``before``."""
-    df = _written(spark, table)
-    if df is not None and before is not None:
-        df = df.where(F.col("batch_id") < before)
-    newest = None if df is None else df.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") == newest).drop("batch_id")
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows written by a stream with the ``batch_id`` of their micro-batch; none while there is no table."""
+    schema = f"{schema}, batch_id bigint"
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def read_upserted(spark: SparkSession, table: str, key: Sequence[str], schema: str) -> DataFrame:

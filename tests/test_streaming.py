@@ -10,6 +10,7 @@ import tempfile
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from airpulse.operators import livefeed
 from airpulse.plans import build
@@ -133,6 +134,19 @@ def test_observation_stream_equals_the_build_in_any_order(spark, monkeypatch):
     assert sorted(map(str, observation_stream.read_observation_table(spark, f"{run}/tables").collect())) == seen
 
 
+def test_a_late_file_rewrites_only_the_hours_of_its_station(spark):
+    run, t0 = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2025, 1, 2, tzinfo=UTC)
+    sites = spark.createDataFrame([("S0", 1.0, 2.0)], "site_name string, lat double, lon double")
+    first = [(f"s{n}.csv", h, str(h), f"S{n}", "5") for n in range(12) for h in (1, 2, 4)]
+    for landed in (first, [("late.csv", 1, "3", "S0", "9")]):
+        raw_batch(spark, landed, t0).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        observation_stream.start_observation_stream(spark, f"{run}/landing", f"{run}/tables", f"{run}/checkpoint", sites).awaitTermination()
+    written = spark.read.parquet(f"{run}/tables/observations/batch_id=1")
+    assert {r.station_id for r in written.select("station_id").distinct().collect()} == {"S0"}
+    table = observation_stream.read_observation_table(spark, f"{run}/tables")
+    assert table.count() == 48 and [r.pm25 for r in table.where("station_id = 'S0'").orderBy("timestamp").collect()] == [5.0, 5.0, 9.0, 5.0]
+
+
 def test_wide_stream_counts_late_readings_and_keeps_no_state(spark):
     run, base = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2025, 3, 1, tzinfo=UTC)
     directory = spark.createDataFrame([(1, "A", 1.0, 2.0, base)], "location_id bigint, station_name string, lat double, lon double, listed_at timestamp")
