@@ -49,7 +49,6 @@ def start_raw_readings_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest; returns the running query (``availableNow`` stops when caught up)."""
-    parsed = annotate_raw_rows(raw_landing_stream(spark, landing_dir, max_files_per_trigger), tz)
     reading_cols = [c.split(" ")[0] for c in READINGS_SCHEMA.split(", ")]
 
     def readings(batch: DataFrame) -> DataFrame:
@@ -58,7 +57,9 @@ def start_raw_readings_stream(
     def quarantine(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason").dropDuplicates(LINE)
 
-    writer = parsed.writeStream.foreachBatch(split_writer({readings_table: readings, quarantine_table: quarantine}))
+    write_lines = split_writer({readings_table: readings, quarantine_table: quarantine})
+    landed = raw_landing_stream(spark, landing_dir, max_files_per_trigger)
+    writer = landed.writeStream.foreachBatch(lambda batch, batch_id: write_lines(parsed_lines(batch, tz), batch_id))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -104,6 +104,12 @@ def test_feed_streams_match_batch_with_repeated_delivery(spark):
     assert {r.reason: r["count"] for r in reasons} == {"bad_value": 12}
 
 
+def test_lines_of_one_landing_file_are_parsed_by_several_tasks(spark):
+    lines = [("a.csv", n, str(n % 24), "A", "1") for n in range(200)]
+    one = raw_batch(spark, lines, dt.datetime(2025, 1, 2, tzinfo=UTC)).coalesce(1)
+    assert raw_stream.parsed_lines(one).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_observation_stream_equals_the_build_in_any_order(spark, monkeypatch):
     monkeypatch.setattr(observation_stream, "PART_HOURS", 6)  # gaps and spans reach over several parts
     rng = random.Random(4)
